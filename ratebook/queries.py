@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook import DEFAULT_EVAL_DATE
-from ratebook.plans import inforce
+from ratebook.plans import codes, inforce, situations
 from ratebook.sources.tables import load_book
 
 
@@ -40,3 +40,67 @@ def inforce_coverages_by_vehicle(spark: SparkSession, path: str, states=None, ev
 
 def coverage_domain(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     return inforce.coverage_domain(load_book(spark, path), states, eval_date)
+
+
+def policy_rating_codes(spark: SparkSession, path: str) -> DataFrame:
+    return codes.policy_rating_codes(load_book(spark, path))
+
+
+def vehicle_discount_codes(spark: SparkSession, path: str) -> DataFrame:
+    return codes.vehicle_discount_codes(load_book(spark, path))
+
+
+def vehicle_state_codes(spark: SparkSession, path: str) -> DataFrame:
+    return codes.vehicle_state_codes(load_book(spark, path))
+
+
+def driver_rating_codes(spark: SparkSession, path: str) -> DataFrame:
+    return codes.driver_rating_codes(load_book(spark, path))
+
+
+def prior_bi_limit_codes(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return codes.prior_bi_limit_codes(load_book(spark, path), states, eval_date)
+
+
+def rater_limit_parts(spark: SparkSession, path: str) -> DataFrame:
+    return codes.rater_limit_parts(load_book(spark, path))
+
+
+def inforce_state_options(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return codes.inforce_state_options(load_book(spark, path), states, eval_date)
+
+
+def age_rounding_variants(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return codes.age_rounding_variants(load_book(spark, path), states, eval_date)
+
+
+def persistency_months(spark: SparkSession, path: str) -> DataFrame:
+    return codes.persistency_months(load_book(spark, path))
+
+
+def vehicle_driver_alignment(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return situations.vehicle_driver_alignment(load_book(spark, path), states, eval_date)
+
+
+def inforce_vehicles(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return situations.inforce_vehicles(load_book(spark, path), states, eval_date)
+
+
+def inforce_drivers(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return situations.inforce_drivers(load_book(spark, path), states, eval_date)
+
+
+def rating_situations(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return situations.rating_situations(load_book(spark, path), states, eval_date)
+
+
+def premium_table(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return situations.premium_table(load_book(spark, path), states, eval_date)
+
+
+def premium_template_unmatched(spark: SparkSession, path: str) -> DataFrame:
+    return situations.premium_template_unmatched(load_book(spark, path))
+
+
+def stored_vs_counted(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return situations.stored_vs_counted(load_book(spark, path), states, eval_date)
