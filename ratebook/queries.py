@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook import DEFAULT_EVAL_DATE
-from ratebook.plans import codes, inforce, situations
+from ratebook.plans import codes, factors, inforce, situations
 from ratebook.sources.tables import load_book
 
 
@@ -104,3 +104,43 @@ def premium_template_unmatched(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_vs_counted(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     return situations.stored_vs_counted(load_book(spark, path), states, eval_date)
+
+
+def vehicle_factor_long(spark: SparkSession, path: str) -> DataFrame:
+    return factors.vehicle_factor_long(load_book(spark, path))
+
+
+def vehicle_factor_report(spark: SparkSession, path: str) -> DataFrame:
+    return factors.vehicle_factor_report(load_book(spark, path))
+
+
+def factor_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    return factors.factor_mismatches(load_book(spark, path))
+
+
+def mismatch_summary(spark: SparkSession, path: str) -> DataFrame:
+    return factors.mismatch_summary(load_book(spark, path))
+
+
+def case_mismatch_counts(spark: SparkSession, path: str) -> DataFrame:
+    return factors.case_mismatch_counts(load_book(spark, path))
+
+
+def review_worklist(spark: SparkSession, path: str) -> DataFrame:
+    return factors.review_worklist(load_book(spark, path))
+
+
+def driver_factor_rows(spark: SparkSession, path: str) -> DataFrame:
+    return factors.driver_factor_rows(load_book(spark, path))
+
+
+def driver_factor_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return factors.driver_factor_conflicts(load_book(spark, path))
+
+
+def driver_factor_report(spark: SparkSession, path: str) -> DataFrame:
+    return factors.driver_factor_report(load_book(spark, path))
+
+
+def rater_value_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return factors.rater_value_anomalies(load_book(spark, path))
