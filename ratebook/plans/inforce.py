@@ -187,10 +187,16 @@ def rated_driver_versions(
 
 
 def inforce_coverage_versions(
-    book: Book, states: Sequence[str] | None = None, eval_date: DateLike = DEFAULT_EVAL_DATE
+    book: Book,
+    states: Sequence[str] | None = None,
+    eval_date: DateLike = DEFAULT_EVAL_DATE,
+    *,
+    with_match: bool = False,
 ) -> DataFrame:
     """Coverage rows in force, matched to policy versions of any source system, with their
-    lookup key and the rater's limit (one row per matching lookup row, NULL when none)."""
+    lookup key and the rater's limit (one row per matching lookup row, NULL when none).
+
+    ``with_match`` adds ``limit_matched``: whether any lookup row matched the key."""
     pol = rated_policies(book.policy_hist, states, eval_date, source=None).select(
         "pol_sql_key", "risk_state", "pol_beg_ts", "pol_end_ts"
     )
@@ -247,6 +253,7 @@ def inforce_coverage_versions(
         "cov_end_ts",
         "pol_beg_ts",
         "pol_end_ts",
+        *([F.col("_lk_value").isNotNull().alias("limit_matched")] if with_match else []),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook import DEFAULT_EVAL_DATE
-from ratebook.plans import codes, factors, inforce, situations
+from ratebook.plans import book, codes, factors, inforce, quality, situations
 from ratebook.sources.tables import load_book
 
 
@@ -144,3 +144,73 @@ def driver_factor_report(spark: SparkSession, path: str) -> DataFrame:
 
 def rater_value_anomalies(spark: SparkSession, path: str) -> DataFrame:
     return factors.rater_value_anomalies(load_book(spark, path))
+
+
+def history_interval_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return quality.history_interval_anomalies(load_book(spark, path))
+
+
+def unmapped_coverage_limits(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return quality.unmapped_coverage_limits(load_book(spark, path), states, eval_date)
+
+
+def limit_conversion_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    return quality.limit_conversion_duplicates(load_book(spark, path))
+
+
+def driver_age_disagreements(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return quality.driver_age_disagreements(load_book(spark, path), states, eval_date)
+
+
+def vehicle_limit_fanout(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return quality.vehicle_limit_fanout(load_book(spark, path), states, eval_date)
+
+
+def duplicate_inforce_vehicles(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return quality.duplicate_inforce_vehicles(load_book(spark, path), states, eval_date)
+
+
+def late_cancellation_drops(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return quality.late_cancellation_drops(load_book(spark, path), states, eval_date)
+
+
+def rating_code_exceptions(spark: SparkSession, path: str) -> DataFrame:
+    return quality.rating_code_exceptions(load_book(spark, path))
+
+
+def inforce_counts_by_state(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.inforce_counts_by_state(load_book(spark, path), states, eval_date)
+
+
+def inforce_vehicle_types(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.inforce_vehicle_types(load_book(spark, path), states, eval_date)
+
+
+def limit_mix_by_state(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.limit_mix_by_state(load_book(spark, path), states, eval_date)
+
+
+def inforce_premium_by_state_coverage(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.inforce_premium_by_state_coverage(load_book(spark, path), states, eval_date)
+
+
+def inforce_monthly_snapshots(
+    spark: SparkSession, path: str, first_month="2022-01", last_month="2024-06", states=None
+) -> DataFrame:
+    return book.inforce_monthly_snapshots(load_book(spark, path), first_month, last_month, states)
+
+
+def cohort_inforce(spark: SparkSession, path: str, states=("MD",), eval_date=DEFAULT_EVAL_DATE, **cohort) -> DataFrame:
+    return book.cohort_inforce(load_book(spark, path), states, eval_date, **cohort)
+
+
+def rate_change_check(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.rate_change_check(load_book(spark, path), eval_date)
+
+
+def rate_change_by_policy(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.rate_change_by_policy(load_book(spark, path), eval_date)
+
+
+def rate_change_by_state_coverage(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.rate_change_by_state_coverage(load_book(spark, path), eval_date)
