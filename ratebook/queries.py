@@ -7,10 +7,13 @@ query returns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook import DEFAULT_EVAL_DATE
-from ratebook.plans import book, codes, factors, inforce, quality, situations
+from ratebook.plans import book, codes, factors, inforce, jobs, quality, situations
+from ratebook.session import output_root
 from ratebook.sources.tables import load_book
 
 
@@ -214,3 +217,28 @@ def rate_change_by_policy(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL
 
 def rate_change_by_state_coverage(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     return book.rate_change_by_state_coverage(load_book(spark, path), eval_date)
+
+
+def _job_output(spark: SparkSession, job: str, path: str) -> str:
+    """A stable folder per job and input book under the session's output folder."""
+    return os.path.join(output_root(spark), job, os.path.basename(os.path.normpath(path)))
+
+
+def premium_extract_job(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE, output=None) -> DataFrame:
+    out = output or _job_output(spark, "premium_extract", path)
+    return jobs.premium_extract_job(load_book(spark, path), out, states, eval_date)
+
+
+def inforce_extract_job(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE, output=None) -> DataFrame:
+    out = output or _job_output(spark, "inforce_extract", path)
+    return jobs.inforce_extract_job(load_book(spark, path), out, states, eval_date)
+
+
+def factor_comparison_job(spark: SparkSession, path: str, output=None) -> DataFrame:
+    out = output or _job_output(spark, "factor_comparison", path)
+    return jobs.factor_comparison_job(load_book(spark, path), out)
+
+
+def land_source_tables(spark: SparkSession, path: str, output=None) -> DataFrame:
+    out = output or _job_output(spark, "land_source_tables", path)
+    return jobs.land_source_tables(spark, path, out)

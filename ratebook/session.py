@@ -30,22 +30,24 @@ def local_session(app: str = "ratebook", cores: int | str = "*", partitions: int
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if one is configured."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, if one is configured.
+
+    The configured base folder is preferred: it is the same in every session, while the
+    folder Spark creates inside it for one application is not."""
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if d:
         return d
-    return spark.conf.get("spark.checkpoint.dir", None)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
     """Where jobs write when the caller gives no path: ``ratebook.output.dir`` if set,
-    else a ``ratebook`` folder in the shared checkpoint folder."""
+    else a ``ratebook`` folder in the shared checkpoint folder, else one in the session's
+    warehouse folder (where managed tables live)."""
     root = spark.conf.get("ratebook.output.dir", None)
     if root:
         return root
     cp = checkpoint_dir(spark)
-    if not cp:
-        raise RuntimeError(
-            "no output folder: set ratebook.output.dir or spark.checkpoint.dir to a shared folder"
-        )
-    return os.path.join(cp, "ratebook")
+    if cp:
+        return os.path.join(cp, "ratebook")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "ratebook")
