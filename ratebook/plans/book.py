@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import keys, rules
 from ratebook.functions.limits import COVERAGE_CODES
-from ratebook.operators.sizing import broadcast_if_small
 from ratebook.operators.temporal import as_date
 from ratebook.plans import inforce
 from ratebook.sources.tables import Book
@@ -214,7 +213,7 @@ def filed_change_in_effect(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame
 def rate_change_check(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     """Per state, the book's indicated premium change against the filed change in effect."""
     totals = _totals(_priced(book, eval_date), ["st_abb"], "_rows")
-    filed = broadcast_if_small(filed_change_in_effect(book, eval_date))
+    filed = filed_change_in_effect(book, eval_date)
     out = totals.join(filed, "st_abb", "left").withColumn("indicated_change", _change())
     return out.select(
         "st_abb",

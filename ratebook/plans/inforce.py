@@ -17,7 +17,6 @@ from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import dates, keys, rules
 from ratebook.functions.limits import COVERAGE_CODES, coverage_limit_key
 from ratebook.operators.reshape import pivot_measures
-from ratebook.operators.sizing import broadcast_if_small
 from ratebook.operators.temporal import covers, in_term, match_versions
 from ratebook.sources.tables import Book
 
@@ -225,13 +224,11 @@ def inforce_coverage_versions(
             "cov_option", "pip_med_option", "nj_ext_med_limit",
         ),
     )
-    lookup = broadcast_if_small(
-        book.limit_conversion.select(
-            F.col("st_abb").alias("_lk_state"),
-            F.col("gw_cov_peril").alias("_lk_cov"),
-            F.col("gw_hdb_value").alias("_lk_value"),
-            F.col("gw_rater_value").alias("rater_limit"),
-        )
+    lookup = book.limit_conversion.select(
+        F.col("st_abb").alias("_lk_state"),
+        F.col("gw_cov_peril").alias("_lk_cov"),
+        F.col("gw_hdb_value").alias("_lk_value"),
+        F.col("gw_rater_value").alias("rater_limit"),
     )
     converted = keyed.join(
         lookup,

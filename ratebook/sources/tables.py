@@ -202,5 +202,10 @@ class Book:
         raise AttributeError(name)
 
 
-def load_book(spark: SparkSession, path: str, *, check: bool = True) -> Book:
+def load_book(spark: SparkSession, path: str, *, check: bool = False) -> Book:
+    """The book's tables in ``path``, read with their declared schemas.
+
+    With ``check`` each table's stored schema is compared with its declaration when it is
+    first used; jobs check all of their inputs up front instead (``validate_inputs``).
+    Without it a stored type that differs from the declaration fails at the scan."""
     return Book(spark, path, check)
