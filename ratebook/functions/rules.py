@@ -44,6 +44,10 @@ WIDOWED_MARRIED_STATES = ["PA", "MN", "CA", "DE", "MD"]
 # States that carry a vehicle index.
 VEHICLE_INDEX_STATES = ["CO", "KS", "NJ"]
 
+# States and base-rate modifiers of the earlier, modifier-based vehicle index.
+BASE_RATE_INDEX_STATES = ["CO", "KY", "OK", "RI", "KS", "MT", "NJ"]
+FIRST_VEHICLE_MODIFIERS = ["1", "1   M", "1   S"]
+
 # Vehicle types whose premium depends on the rated drivers.
 DRIVER_RATED_TYPES = ["PP", "PU", "VN", "CL", "NN", "DB"]
 
