@@ -35,6 +35,24 @@ def number_within(
     column get consecutive numbers in either order).  With ``count_name`` the group's row
     count is added too.
     """
+    numbered, _ = number_and_count(df, keys, order, name, count_name, partitions)
+    return numbered
+
+
+def number_and_count(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    name: str = "ordinal",
+    count_name: str | None = None,
+    partitions: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``number_within`` plus a (keys, count) table with one row per group.
+
+    The counts come from the per-piece sizes, so they reuse the range exchange instead of
+    reading ``df`` again.
+    """
+    count_name = count_name or "_count"
     n = _partitions(df, partitions)
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.repartitionByRange(n, *sort_exprs).withColumn("_piece", F.spark_partition_id())
@@ -45,10 +63,11 @@ def number_within(
         Window.unboundedPreceding, -1
     )
     offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    cols = [*keys, "_piece", "_offset"]
-    if count_name:
-        offsets = offsets.withColumn(count_name, F.sum("_n").over(Window.partitionBy(*keys)).cast("int"))
-        cols.append(count_name)
-    out = numbered.join(offsets.select(*cols), [*keys, "_piece"], "inner")
+    offsets = offsets.withColumn(count_name, F.sum("_n").over(Window.partitionBy(*keys)).cast("int"))
+    out = numbered.join(offsets.select(*keys, "_piece", "_offset", count_name), [*keys, "_piece"], "inner")
     out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-    return out.drop("_piece", "_local", "_offset")
+    out = out.drop("_piece", "_local", "_offset")
+    if count_name == "_count":
+        out = out.drop("_count")
+    counts = pieces.groupBy(*keys).agg(F.sum("_n").cast("int").alias(count_name))
+    return out, counts

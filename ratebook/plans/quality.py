@@ -99,23 +99,25 @@ def overlapping_intervals(df: DataFrame, group: list[str], beg: str, end: str) -
 
 
 def _history_issues(table: str, df: DataFrame) -> DataFrame:
+    """All issues of one history table from a single grouping of its rows.
+
+    Grouping on every column gives each distinct row with its number of copies; the
+    NULL-end, reversed and repeated checks read those rows, and the overlap check reads
+    their distinct intervals, so the table is scanned and shuffled once.
+    """
     keyed = df.withColumn("entity", entity_of(table))
     base = ["pol_sql_key", "entity", "hist_beg_eff_ts", "hist_end_eff_ts"]
-    flagged = keyed.select(
-        *base,
-        F.when(F.col("hist_end_eff_ts").isNull(), F.lit("null_end")).alias("null_end"),
-        F.when(F.col("hist_end_eff_ts") < F.col("hist_beg_eff_ts"), F.lit("end_before_beg")).alias("reversed"),
-    )
-    simple = flagged.select(*base, F.explode(F.array_compact(F.array("null_end", "reversed"))).alias("issue"))
-    overlap = overlapping_intervals(keyed, ["pol_sql_key", "entity"], "hist_beg_eff_ts", "hist_end_eff_ts")
-    overlap = overlap.withColumn("issue", F.lit("overlap"))
-    repeated = (
-        keyed.groupBy(*df.columns, "entity")
-        .count()
-        .filter(F.col("count") > 1)
-        .select(*base, F.lit("repeated").alias("issue"))
+    rows = keyed.groupBy(*df.columns, "entity").agg(F.count(F.lit(1)).alias("_copies"))
+    issues = F.array_compact(
+        F.array(
+            F.when(F.col("hist_end_eff_ts").isNull(), F.lit("null_end")),
+            F.when(F.col("hist_end_eff_ts") < F.col("hist_beg_eff_ts"), F.lit("end_before_beg")),
+            F.when(F.col("_copies") > 1, F.lit("repeated")),
+        )
     )
-    out = simple.unionByName(overlap).unionByName(repeated).distinct()
+    simple = rows.select(*base, F.explode(issues).alias("issue"))
+    overlap = overlapping_intervals(rows, ["pol_sql_key", "entity"], "hist_beg_eff_ts", "hist_end_eff_ts")
+    out = simple.unionByName(overlap.withColumn("issue", F.lit("overlap"))).distinct()
     return out.select(F.lit(table).alias("table_name"), *base, "issue")
 
 

@@ -18,7 +18,7 @@ from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import dates, keys, rules
 from ratebook.functions.limits import COVERAGE_CODES, LIMIT_LABELS
 from ratebook.operators.layout import conform_to_template, order_present_columns
-from ratebook.operators.ordinal import number_within
+from ratebook.operators.ordinal import number_and_count
 from ratebook.operators.temporal import as_date
 from ratebook.plans import codes, inforce
 from ratebook.sources.tables import Book
@@ -44,15 +44,16 @@ def align_by_ordinal(vehicles: DataFrame, drivers: DataFrame, key: str = "pol_sq
     side) are put on every row.  Rows per key = max(vehicles, drivers).
     """
     shared = ["policy_id", "risk_state"]
-    vn = number_within(vehicles, [key], vehicle_order(), "ordinal").drop("pol_beg_ts")
-    dn = number_within(drivers, [key], driver_order(), "ordinal").drop("pol_beg_ts")
+    vn, v_counts = number_and_count(vehicles, [key], vehicle_order(), "ordinal", "_nv")
+    dn, d_counts = number_and_count(drivers, [key], driver_order(), "ordinal", "_nd")
+    vn = vn.drop("pol_beg_ts", "_nv")
+    dn = dn.drop("pol_beg_ts", "_nd")
     for c in shared:
         vn = vn.withColumnRenamed(c, f"_v_{c}")
         dn = dn.withColumnRenamed(c, f"_d_{c}")
     joined = vn.join(dn, [key, "ordinal"], "full")
-    counts = (
-        vehicles.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("vehicle_count"))
-        .join(drivers.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("driver_count")), key, "full")
+    counts = v_counts.withColumnRenamed("_nv", "vehicle_count").join(
+        d_counts.withColumnRenamed("_nd", "driver_count"), key, "full"
     )
     out = joined.join(counts, key, "left")
     for c in shared:
