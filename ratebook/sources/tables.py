@@ -196,6 +196,13 @@ class Book:
             self._cache[name] = read_table(self.spark, self.path, name, check=self.check)
         return self._cache[name]
 
+    def with_table(self, name: str, df: DataFrame) -> "Book":
+        """A book whose ``name`` table is ``df`` (other tables as in this book)."""
+        other = Book(self.spark, self.path, self.check)
+        other._cache.update(self._cache)
+        other._cache[name] = df
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
