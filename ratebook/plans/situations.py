@@ -102,14 +102,23 @@ VEHICLE_COLUMNS = [
 
 
 def inforce_vehicles(
-    book: Book, states: Sequence[str] | None = None, eval_date=DEFAULT_EVAL_DATE
+    book: Book,
+    states: Sequence[str] | None = None,
+    eval_date=DEFAULT_EVAL_DATE,
+    *,
+    limits: DataFrame | None = None,
 ) -> DataFrame:
     """The Situations vehicle section: one row per in-force vehicle version with its policy
-    and vehicle rating inputs recoded for the rater."""
+    and vehicle rating inputs recoded for the rater.
+
+    ``limits`` may pass in-force coverages already pivoted for the same states and date
+    (any grain); the current BI limit is their greatest ``BI_Limit`` per vehicle."""
     pairs = inforce.vehicle_pairs(
         book, states, eval_date, policy_columns=POLICY_COLUMNS, vehicle_columns=VEHICLE_COLUMNS
     )
-    current = codes.current_bi_limits(inforce.inforce_coverages(book, states, eval_date))
+    if limits is None:
+        limits = inforce.inforce_coverages(book, states, eval_date, grain="vehicle")
+    current = codes.current_bi_limits(limits)
     pairs = pairs.join(current, ["pol_sql_key", "unit"], "left")
     prior_code = rules.prior_bi_code("prior_bi_limit")
     return pairs.select(
@@ -307,8 +316,8 @@ def rating_situations(
     """The Situations table: in-force vehicles with their limits and state option splits,
     beside the rated drivers, one row per vehicle or driver slot of a policy term, in the
     situation template's column order (absent template columns are blank)."""
-    vehicles = inforce_vehicles(book, states, eval_date)
     limits = inforce.inforce_coverages(book, states, eval_date, grain="vehicle")
+    vehicles = inforce_vehicles(book, states, eval_date, limits=limits)
     options = codes.state_option_columns()
     limit_cols = {}
     for code in COVERAGE_CODES:

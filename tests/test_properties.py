@@ -72,3 +72,30 @@ def test_plans_have_no_python_udf_or_cartesian_join(spark, sf01, name):
     plan = out.getvalue()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plan contains {bad}"
+
+
+def test_vehicle_section_matches_vehicle_queries(spark, sf01):
+    vehicles = queries.inforce_vehicles(spark, sf01)
+    versions = queries.inforce_vehicle_versions(spark, sf01, states=None)
+    assert vehicles.count() == versions.count()
+    prior = queries.prior_bi_limit_codes(spark, sf01).select(
+        "pol_sql_key", "unit", "veh_beg_ts", "pol_beg_ts", "prior_bi_code", "current_bi", "prior_bi_limit"
+    )
+    mine = vehicles.select("pol_sql_key", "unit", "veh_beg_ts", "pol_beg_ts", "prior_bi_code", "current_bi", "prior_bi_limit")
+    assert mine.exceptAll(prior).count() == 0 and prior.exceptAll(mine).count() == 0
+    state = queries.vehicle_state_codes(spark, sf01).select(
+        "pol_sql_key", "unit", "veh_beg_ts", "pol_beg_ts", "vehicle_index", "cmp_symbol", "zip5"
+    )
+    mine_state = vehicles.select("pol_sql_key", "unit", "veh_beg_ts", "pol_beg_ts", "vehicle_index", "cmp_symbol", "zip5")
+    assert mine_state.exceptAll(state).count() == 0
+
+
+def test_driver_section_matches_driver_queries(spark, sf01):
+    drivers = queries.inforce_drivers(spark, sf01)
+    rated = queries.rated_driver_versions(spark, sf01)
+    assert drivers.count() == rated.count()
+    codes = queries.driver_rating_codes(spark, sf01).select(
+        "pol_sql_key", "driver_id", "drv_beg_ts", "pol_beg_ts", "gender", "marital_status", "mature_defensive"
+    )
+    mine = drivers.select("pol_sql_key", "driver_id", "drv_beg_ts", "pol_beg_ts", "gender", "marital_status", "mature_defensive")
+    assert mine.exceptAll(codes).count() == 0
