@@ -240,3 +240,46 @@ def rate_change_by_state_coverage(book: Book, eval_date=DEFAULT_EVAL_DATE) -> Da
         "st_abb", "coverage_cd", "current_total", "proposed_total", _change().alias("change"), "rows"
     )
 
+
+
+def system_vs_rater_premium(
+    book: Book, states: Sequence[str] | None = None, eval_date=DEFAULT_EVAL_DATE
+) -> DataFrame:
+    """Per vehicle coverage, the system premium in force beside the second rater's current
+    premium on the same date, to find where the rater's inputs do not reproduce today's
+    premium.
+
+    ``status`` is ``match`` (both present and equal), ``differs`` (both present otherwise),
+    ``rater_only`` or ``system_only``.  The system premium is the greatest in-force premium
+    of the vehicle's coverage; copies of a rater row count once.
+    """
+    key = ["pol_sql_key", "unit", "coverage_cd"]
+    system = (
+        inforce.inforce_coverage_versions(book, states, eval_date)
+        .groupBy(*key)
+        .agg(F.max("cov_premium_amt").alias("system_prem"), F.max("risk_state").alias("_state"))
+        .withColumn("_sys", F.lit(True))
+    )
+    rp = book.rater_premiums
+    rater = (
+        rp.filter((F.col("eval_date") == as_date(eval_date)) & rp.st_abb.isin(inforce._states(states)))
+        .select("st_abb", "pol_sql_key", keys.int_or_zero("unit").alias("unit"), "coverage_cd", "current_prem")
+        .distinct()
+        .withColumn("_rat", F.lit(True))
+    )
+    both = system.join(rater, key, "full")
+    sys_p, rat_p = F.col("system_prem"), F.col("current_prem")
+    status = (
+        F.when(F.col("_sys").isNull(), F.lit("rater_only"))
+        .when(F.col("_rat").isNull(), F.lit("system_only"))
+        .when(sys_p.isNotNull() & rat_p.isNotNull() & (sys_p == rat_p), F.lit("match"))
+        .otherwise(F.lit("differs"))
+    )
+    return both.select(
+        F.coalesce("st_abb", "_state").alias("st_abb"),
+        *key,
+        "system_prem",
+        "current_prem",
+        (rat_p - sys_p).alias("difference"),
+        status.alias("status"),
+    )

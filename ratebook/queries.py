@@ -242,3 +242,7 @@ def factor_comparison_job(spark: SparkSession, path: str, output=None) -> DataFr
 def land_source_tables(spark: SparkSession, path: str, output=None) -> DataFrame:
     out = output or _job_output(spark, "land_source_tables", path)
     return jobs.land_source_tables(spark, path, out)
+
+
+def system_vs_rater_premium(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.system_vs_rater_premium(load_book(spark, path), states, eval_date)
