@@ -283,3 +283,48 @@ def system_vs_rater_premium(
         (rat_p - sys_p).alias("difference"),
         status.alias("status"),
     )
+
+
+def rate_change_by_filing(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    """Per state and filing, the second rater's indicated change for the terms that filing
+    applies to: the filing in effect on the term's effective date.
+
+    A book evaluated on one date mixes terms written under two rate changes; attributing
+    each term to its own filing checks each change separately.  The term's effective date
+    comes from its policy history (greatest if versions disagree).  Terms with no policy
+    history or effective before every filing of their state fall under a NULL filing.
+    """
+    priced = _priced(book, eval_date)
+    terms = book.policy_hist.groupBy("pol_sql_key").agg(F.max("policy_eff_date").alias("term_eff_date"))
+    dated = priced.join(terms, "pol_sql_key", "left")
+    filings = book.rate_filings.select(
+        F.col("st_abb").alias("_f_state"), "filing_id", "effective_date", "filed_change"
+    ).distinct()
+    per_date = dated.select("st_abb", "term_eff_date").distinct()
+    applicable = (
+        per_date.join(
+            filings,
+            (F.col("_f_state") == F.col("st_abb")) & (F.col("effective_date") <= F.col("term_eff_date")),
+            "left",
+        )
+        .groupBy("st_abb", "term_eff_date")
+        .agg(F.max(F.struct("effective_date", "filing_id", "filed_change")).alias("_f"))
+        .select("st_abb", "term_eff_date", F.col("_f.filing_id").alias("filing_id"), F.col("_f.filed_change").alias("filed_change"))
+    )
+    tagged = dated.join(applicable, ["st_abb", "term_eff_date"], "left")
+    totals = tagged.groupBy("st_abb", "filing_id").agg(
+        F.sum("current_prem").alias("current_total"),
+        F.sum("proposed_prem").alias("proposed_total"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("filed_change").alias("filed_change"),
+    )
+    return totals.select(
+        "st_abb",
+        "filing_id",
+        "filed_change",
+        "current_total",
+        "proposed_total",
+        _change().alias("indicated_change"),
+        (_change() - F.col("filed_change").cast("double")).alias("difference"),
+        "rows",
+    )

@@ -246,3 +246,7 @@ def land_source_tables(spark: SparkSession, path: str, output=None) -> DataFrame
 
 def system_vs_rater_premium(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     return book.system_vs_rater_premium(load_book(spark, path), states, eval_date)
+
+
+def rate_change_by_filing(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.rate_change_by_filing(load_book(spark, path), eval_date)
