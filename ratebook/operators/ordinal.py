@@ -6,6 +6,9 @@ fleet policy holding a large share of all vehicles would then be sorted by one c
 spread over several partitions, numbers rows locally inside each (partition, group)
 piece, and adds the sizes of the group's pieces in earlier partitions.  The offsets
 table has one row per (group, partition piece), so it stays small per group.
+
+Rows land in pieces by their sort-key values and the exchange's fixed range bounds, so a
+recomputed task after an executor loss puts every row in the same piece again.
 """
 
 from __future__ import annotations
@@ -56,6 +59,12 @@ def number_and_count(
     n = _partitions(df, partitions)
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.repartitionByRange(n, *sort_exprs).withColumn("_piece", F.spark_partition_id())
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both branches below must see one assignment of rows to pieces.  Spark normally
+        # reuses the range exchange for them (its bounds are fixed once, and a lost map
+        # output is recomputed with the same bounds); without reuse, the pieces are
+        # written to the checkpoint folder first.
+        ranged = ranged.checkpoint(eager=True)
     local = Window.partitionBy("_piece", *keys).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     pieces = ranged.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_n"))

@@ -55,3 +55,15 @@ def test_layouts(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert conform_to_template(df, ["c", "x", "a"]).collect()[0].asDict() == {"c": 3, "x": "", "a": 1}
     assert order_present_columns(df, ["C", "x", "a"]).columns == ["C", "a"]
+
+
+def test_number_within_without_exchange_reuse(spark):
+    rows = [("hot", i % 37, i) for i in range(800)] + [("cold", 1, 1)]
+    df = spark.createDataFrame(rows, "k string, u int, i int")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = number_within(df, ["k"], [F.col("u").asc(), F.col("i").asc()], "n", partitions=6)
+        numbers = sorted(r.n for r in got.filter("k = 'hot'").collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert numbers == list(range(1, 801))
