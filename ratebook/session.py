@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings for running the book's jobs; cluster-wide values set elsewhere take precedence
-# only where they are listed here explicitly by the caller.
+# Session settings the book's jobs are designed for.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot policy's join partition even where that costs one more shuffle (for
+    # example an aggregate on the same key right after the join).
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
