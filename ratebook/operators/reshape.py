@@ -12,20 +12,22 @@ def pivot_measures(
     pivot_col: str,
     values: list[str],
     measures: dict[str, str],
+    extra: list | tuple = (),
 ) -> DataFrame:
     """One row per ``grain`` with a ``<value>_<suffix>`` column per pivot value and measure.
 
     ``measures`` maps a source column to its suffix; each cell is the greatest non-NULL
     value among the group's rows with that pivot value.  The aggregation is an ordinary
     hash aggregate with map-side partial aggregation (conditional ``max`` per cell), so no
-    group is collected in one place.  Values not listed are ignored.
+    group is collected in one place.  Values not listed are ignored.  ``extra`` adds
+    further aggregate columns to the same pass.
     """
     aggs = []
     for v in values:
         hit = F.col(pivot_col) == F.lit(v)
         for src, suffix in measures.items():
             aggs.append(F.max(F.when(hit, F.col(src))).alias(f"{v}_{suffix}"))
-    return df.groupBy(*grain).agg(*aggs)
+    return df.groupBy(*grain).agg(*aggs, *extra)
 
 
 def unpivot_columns(

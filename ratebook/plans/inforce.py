@@ -307,6 +307,24 @@ def inforce_coverages(
     )
 
 
+def vehicle_limits(
+    book: Book, states: Sequence[str] | None = None, eval_date: DateLike = DEFAULT_EVAL_DATE
+) -> DataFrame:
+    """Exactly one row per in-force (policy term, unit): the ``<code>_Limit`` and
+    ``<code>_System_Prem`` columns over all the vehicle's coverage rows, with the
+    greatest ``risk_state`` among them.  Joining it to vehicles cannot repeat a vehicle."""
+    versions = inforce_coverage_versions(book, states, eval_date)
+    priced = versions.filter(F.col("rater_limit").isNotNull() | F.col("cov_premium_amt").isNotNull())
+    return pivot_measures(
+        priced,
+        ["pol_sql_key", "unit"],
+        "coverage_cd",
+        list(COVERAGE_CODES),
+        {"rater_limit": "Limit", "cov_premium_amt": "System_Prem"},
+        extra=[F.max("risk_state").alias("risk_state")],
+    )
+
+
 def coverage_domain(
     book: Book, states: Sequence[str] | None = None, eval_date: DateLike = DEFAULT_EVAL_DATE
 ) -> DataFrame:

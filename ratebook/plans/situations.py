@@ -316,7 +316,7 @@ def rating_situations(
     """The Situations table: in-force vehicles with their limits and state option splits,
     beside the rated drivers, one row per vehicle or driver slot of a policy term, in the
     situation template's column order (absent template columns are blank)."""
-    limits = inforce.inforce_coverages(book, states, eval_date, grain="vehicle")
+    limits = inforce.vehicle_limits(book, states, eval_date)
     vehicles = inforce_vehicles(book, states, eval_date, limits=limits)
     options = codes.state_option_columns()
     limit_cols = {}

@@ -99,3 +99,9 @@ def test_driver_section_matches_driver_queries(spark, sf01):
     )
     mine = drivers.select("pol_sql_key", "driver_id", "drv_beg_ts", "pol_beg_ts", "gender", "marital_status", "mature_defensive")
     assert mine.exceptAll(codes).count() == 0
+
+
+def test_situations_one_row_per_slot_on_odd_rows(spark, odd):
+    sit = queries.rating_situations(spark, odd)
+    slots = queries.vehicle_driver_alignment(spark, odd)
+    assert sit.count() == slots.count()
