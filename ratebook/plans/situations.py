@@ -334,7 +334,9 @@ def rating_situations(
     )
     v = vehicles.join(limit_side, ["pol_sql_key", "unit"], "left")
     d = inforce_drivers(book, states, eval_date)
-    v_cols = [c for c in set(VEHICLE_LABELS.values()) if c in v.columns and c not in ("policy_id", "risk_state")]
+    v_cols = [
+        c for c in dict.fromkeys(VEHICLE_LABELS.values()) if c in v.columns and c not in ("policy_id", "risk_state")
+    ]
     v_side = v.select(
         "pol_sql_key", "policy_id", "risk_state", "veh_beg_ts", "veh_end_ts", "pol_beg_ts",
         *[c for c in v_cols if c not in ("pol_sql_key",)],
