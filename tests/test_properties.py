@@ -105,3 +105,30 @@ def test_situations_one_row_per_slot_on_odd_rows(spark, odd):
     sit = queries.rating_situations(spark, odd)
     slots = queries.vehicle_driver_alignment(spark, odd)
     assert sit.count() == slots.count()
+
+
+def test_monthly_snapshots_equal_month_by_month(spark, sf01):
+    monthly = queries.inforce_monthly_snapshots(spark, sf01, "2023-03", "2023-06")
+    parts = []
+    for d in ("2023-03-31", "2023-04-30", "2023-05-31", "2023-06-30"):
+        v = queries.inforce_vehicle_versions(spark, sf01, states=None, eval_date=d)
+        parts.append(
+            v.groupBy("risk_state").agg(
+                F.count_distinct("pol_sql_key", "unit").alias("vehicles"),
+                F.count_distinct("pol_sql_key").alias("policies"),
+            ).select(F.lit(d).cast("date").alias("eval_date"), "risk_state", "vehicles", "policies")
+        )
+    expected = parts[0]
+    for p in parts[1:]:
+        expected = expected.unionByName(p)
+    assert monthly.exceptAll(expected).count() == 0 and expected.exceptAll(monthly).count() == 0
+
+
+def test_state_coverage_totals_add_up_to_state_totals(spark, sf01):
+    by_cov = queries.rate_change_by_state_coverage(spark, sf01).groupBy("st_abb").agg(
+        F.sum("current_total").alias("c"), F.sum("proposed_total").alias("p")
+    )
+    check = queries.rate_change_check(spark, sf01).select("st_abb", "current_total", "proposed_total")
+    joined = check.join(by_cov, "st_abb", "full")
+    assert joined.filter((F.col("c") != F.col("current_total")) | (F.col("p") != F.col("proposed_total"))).count() == 0
+    assert joined.filter(F.col("c").isNull() | F.col("current_total").isNull()).count() == 0
