@@ -1,4 +1,4 @@
-"""Hand-worked cases for the column rules, on small rows built here (including NULLs,
+"""Hand-worked cases for the column rules, on small rows made up for the test (including NULLs,
 blanks and padded codes)."""
 
 import datetime as dt

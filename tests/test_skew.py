@@ -1,5 +1,5 @@
 """A policy term holding most vehicles is split across tasks by the version join, and the
-result stays exact.  The rows are built here: one hot policy and many small ones."""
+result stays exact.  The rows are made up for the test: one hot policy and many small ones."""
 
 import contextlib
 import datetime as dt
