@@ -1,4 +1,4 @@
--- Per review case and rated driver, the nine driver factors for each coverage, for cases without a repeated (driver, coverage).
+-- Per review case and rated driver, one row per driver factor and one column per coverage, for cases without a repeated (driver, coverage).
 WITH long AS (
 WITH m AS (
   SELECT r.case_no, f.*
@@ -108,161 +108,28 @@ FROM cells
   JOIN (SELECT DISTINCT st_abb, name, position FROM control_lists WHERE list_name = 'state_coverages') l
     ON l.st_abb = c.st_abb AND l.name = f.coverage
   WHERE f.rtng_excluded_ind = 'N'
+), clean AS (
+  SELECT * FROM rows_
+  WHERE case_no NOT IN (SELECT case_no FROM rows_ GROUP BY case_no, client_id, coverage HAVING count(*) > 1)
+), cells AS (
+  SELECT case_no, client_id, coverage, unnest([{'position': 1, 'factor': 'DRVCHAR_FACTOR', 'value': drvchar_factor}, {'position': 2, 'factor': 'GSD_DTD_FACTOR', 'value': gsd_dtd_factor}, {'position': 3, 'factor': 'DRVRECORD_FACTOR', 'value': drvrecord_factor}, {'position': 4, 'factor': 'SR_22_FACTOR', 'value': sr_22_factor}, {'position': 5, 'factor': 'CGR_FACTOR', 'value': cgr_factor}, {'position': 6, 'factor': 'MATUREDEFENSIVE_FACTOR', 'value': maturedefensive_factor}, {'position': 7, 'factor': 'SDD_FACTOR', 'value': sdd_factor}, {'position': 8, 'factor': 'DRVUSE_FACTOR', 'value': drvuse_factor}, {'position': 9, 'factor': 'DRVR_FACTOR', 'value': drvr_factor}]) AS c FROM clean
 )
-SELECT case_no, client_id,
-       max(CASE WHEN coverage = 'BI' THEN drvchar_factor END) AS BI_drvchar_factor,
-       max(CASE WHEN coverage = 'BI' THEN gsd_dtd_factor END) AS BI_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'BI' THEN drvrecord_factor END) AS BI_drvrecord_factor,
-       max(CASE WHEN coverage = 'BI' THEN sr_22_factor END) AS BI_sr_22_factor,
-       max(CASE WHEN coverage = 'BI' THEN cgr_factor END) AS BI_cgr_factor,
-       max(CASE WHEN coverage = 'BI' THEN maturedefensive_factor END) AS BI_maturedefensive_factor,
-       max(CASE WHEN coverage = 'BI' THEN sdd_factor END) AS BI_sdd_factor,
-       max(CASE WHEN coverage = 'BI' THEN drvuse_factor END) AS BI_drvuse_factor,
-       max(CASE WHEN coverage = 'BI' THEN drvr_factor END) AS BI_drvr_factor,
-       max(CASE WHEN coverage = 'PD' THEN drvchar_factor END) AS PD_drvchar_factor,
-       max(CASE WHEN coverage = 'PD' THEN gsd_dtd_factor END) AS PD_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'PD' THEN drvrecord_factor END) AS PD_drvrecord_factor,
-       max(CASE WHEN coverage = 'PD' THEN sr_22_factor END) AS PD_sr_22_factor,
-       max(CASE WHEN coverage = 'PD' THEN cgr_factor END) AS PD_cgr_factor,
-       max(CASE WHEN coverage = 'PD' THEN maturedefensive_factor END) AS PD_maturedefensive_factor,
-       max(CASE WHEN coverage = 'PD' THEN sdd_factor END) AS PD_sdd_factor,
-       max(CASE WHEN coverage = 'PD' THEN drvuse_factor END) AS PD_drvuse_factor,
-       max(CASE WHEN coverage = 'PD' THEN drvr_factor END) AS PD_drvr_factor,
-       max(CASE WHEN coverage = 'MP' THEN drvchar_factor END) AS MP_drvchar_factor,
-       max(CASE WHEN coverage = 'MP' THEN gsd_dtd_factor END) AS MP_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'MP' THEN drvrecord_factor END) AS MP_drvrecord_factor,
-       max(CASE WHEN coverage = 'MP' THEN sr_22_factor END) AS MP_sr_22_factor,
-       max(CASE WHEN coverage = 'MP' THEN cgr_factor END) AS MP_cgr_factor,
-       max(CASE WHEN coverage = 'MP' THEN maturedefensive_factor END) AS MP_maturedefensive_factor,
-       max(CASE WHEN coverage = 'MP' THEN sdd_factor END) AS MP_sdd_factor,
-       max(CASE WHEN coverage = 'MP' THEN drvuse_factor END) AS MP_drvuse_factor,
-       max(CASE WHEN coverage = 'MP' THEN drvr_factor END) AS MP_drvr_factor,
-       max(CASE WHEN coverage = 'UIM' THEN drvchar_factor END) AS UIM_drvchar_factor,
-       max(CASE WHEN coverage = 'UIM' THEN gsd_dtd_factor END) AS UIM_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'UIM' THEN drvrecord_factor END) AS UIM_drvrecord_factor,
-       max(CASE WHEN coverage = 'UIM' THEN sr_22_factor END) AS UIM_sr_22_factor,
-       max(CASE WHEN coverage = 'UIM' THEN cgr_factor END) AS UIM_cgr_factor,
-       max(CASE WHEN coverage = 'UIM' THEN maturedefensive_factor END) AS UIM_maturedefensive_factor,
-       max(CASE WHEN coverage = 'UIM' THEN sdd_factor END) AS UIM_sdd_factor,
-       max(CASE WHEN coverage = 'UIM' THEN drvuse_factor END) AS UIM_drvuse_factor,
-       max(CASE WHEN coverage = 'UIM' THEN drvr_factor END) AS UIM_drvr_factor,
-       max(CASE WHEN coverage = 'UMP' THEN drvchar_factor END) AS UMP_drvchar_factor,
-       max(CASE WHEN coverage = 'UMP' THEN gsd_dtd_factor END) AS UMP_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'UMP' THEN drvrecord_factor END) AS UMP_drvrecord_factor,
-       max(CASE WHEN coverage = 'UMP' THEN sr_22_factor END) AS UMP_sr_22_factor,
-       max(CASE WHEN coverage = 'UMP' THEN cgr_factor END) AS UMP_cgr_factor,
-       max(CASE WHEN coverage = 'UMP' THEN maturedefensive_factor END) AS UMP_maturedefensive_factor,
-       max(CASE WHEN coverage = 'UMP' THEN sdd_factor END) AS UMP_sdd_factor,
-       max(CASE WHEN coverage = 'UMP' THEN drvuse_factor END) AS UMP_drvuse_factor,
-       max(CASE WHEN coverage = 'UMP' THEN drvr_factor END) AS UMP_drvr_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN drvchar_factor END) AS UIMPD_drvchar_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN gsd_dtd_factor END) AS UIMPD_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN drvrecord_factor END) AS UIMPD_drvrecord_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN sr_22_factor END) AS UIMPD_sr_22_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN cgr_factor END) AS UIMPD_cgr_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN maturedefensive_factor END) AS UIMPD_maturedefensive_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN sdd_factor END) AS UIMPD_sdd_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN drvuse_factor END) AS UIMPD_drvuse_factor,
-       max(CASE WHEN coverage = 'UIMPD' THEN drvr_factor END) AS UIMPD_drvr_factor,
-       max(CASE WHEN coverage = 'CMP' THEN drvchar_factor END) AS CMP_drvchar_factor,
-       max(CASE WHEN coverage = 'CMP' THEN gsd_dtd_factor END) AS CMP_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'CMP' THEN drvrecord_factor END) AS CMP_drvrecord_factor,
-       max(CASE WHEN coverage = 'CMP' THEN sr_22_factor END) AS CMP_sr_22_factor,
-       max(CASE WHEN coverage = 'CMP' THEN cgr_factor END) AS CMP_cgr_factor,
-       max(CASE WHEN coverage = 'CMP' THEN maturedefensive_factor END) AS CMP_maturedefensive_factor,
-       max(CASE WHEN coverage = 'CMP' THEN sdd_factor END) AS CMP_sdd_factor,
-       max(CASE WHEN coverage = 'CMP' THEN drvuse_factor END) AS CMP_drvuse_factor,
-       max(CASE WHEN coverage = 'CMP' THEN drvr_factor END) AS CMP_drvr_factor,
-       max(CASE WHEN coverage = 'COL' THEN drvchar_factor END) AS COL_drvchar_factor,
-       max(CASE WHEN coverage = 'COL' THEN gsd_dtd_factor END) AS COL_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'COL' THEN drvrecord_factor END) AS COL_drvrecord_factor,
-       max(CASE WHEN coverage = 'COL' THEN sr_22_factor END) AS COL_sr_22_factor,
-       max(CASE WHEN coverage = 'COL' THEN cgr_factor END) AS COL_cgr_factor,
-       max(CASE WHEN coverage = 'COL' THEN maturedefensive_factor END) AS COL_maturedefensive_factor,
-       max(CASE WHEN coverage = 'COL' THEN sdd_factor END) AS COL_sdd_factor,
-       max(CASE WHEN coverage = 'COL' THEN drvuse_factor END) AS COL_drvuse_factor,
-       max(CASE WHEN coverage = 'COL' THEN drvr_factor END) AS COL_drvr_factor,
-       max(CASE WHEN coverage = 'PIP' THEN drvchar_factor END) AS PIP_drvchar_factor,
-       max(CASE WHEN coverage = 'PIP' THEN gsd_dtd_factor END) AS PIP_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'PIP' THEN drvrecord_factor END) AS PIP_drvrecord_factor,
-       max(CASE WHEN coverage = 'PIP' THEN sr_22_factor END) AS PIP_sr_22_factor,
-       max(CASE WHEN coverage = 'PIP' THEN cgr_factor END) AS PIP_cgr_factor,
-       max(CASE WHEN coverage = 'PIP' THEN maturedefensive_factor END) AS PIP_maturedefensive_factor,
-       max(CASE WHEN coverage = 'PIP' THEN sdd_factor END) AS PIP_sdd_factor,
-       max(CASE WHEN coverage = 'PIP' THEN drvuse_factor END) AS PIP_drvuse_factor,
-       max(CASE WHEN coverage = 'PIP' THEN drvr_factor END) AS PIP_drvr_factor,
-       max(CASE WHEN coverage = 'UMB' THEN drvchar_factor END) AS UMB_drvchar_factor,
-       max(CASE WHEN coverage = 'UMB' THEN gsd_dtd_factor END) AS UMB_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'UMB' THEN drvrecord_factor END) AS UMB_drvrecord_factor,
-       max(CASE WHEN coverage = 'UMB' THEN sr_22_factor END) AS UMB_sr_22_factor,
-       max(CASE WHEN coverage = 'UMB' THEN cgr_factor END) AS UMB_cgr_factor,
-       max(CASE WHEN coverage = 'UMB' THEN maturedefensive_factor END) AS UMB_maturedefensive_factor,
-       max(CASE WHEN coverage = 'UMB' THEN sdd_factor END) AS UMB_sdd_factor,
-       max(CASE WHEN coverage = 'UMB' THEN drvuse_factor END) AS UMB_drvuse_factor,
-       max(CASE WHEN coverage = 'UMB' THEN drvr_factor END) AS UMB_drvr_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN drvchar_factor END) AS PIPAdd_drvchar_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN gsd_dtd_factor END) AS PIPAdd_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN drvrecord_factor END) AS PIPAdd_drvrecord_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN sr_22_factor END) AS PIPAdd_sr_22_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN cgr_factor END) AS PIPAdd_cgr_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN maturedefensive_factor END) AS PIPAdd_maturedefensive_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN sdd_factor END) AS PIPAdd_sdd_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN drvuse_factor END) AS PIPAdd_drvuse_factor,
-       max(CASE WHEN coverage = 'PIPAdd' THEN drvr_factor END) AS PIPAdd_drvr_factor,
-       max(CASE WHEN coverage = 'ILB' THEN drvchar_factor END) AS ILB_drvchar_factor,
-       max(CASE WHEN coverage = 'ILB' THEN gsd_dtd_factor END) AS ILB_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'ILB' THEN drvrecord_factor END) AS ILB_drvrecord_factor,
-       max(CASE WHEN coverage = 'ILB' THEN sr_22_factor END) AS ILB_sr_22_factor,
-       max(CASE WHEN coverage = 'ILB' THEN cgr_factor END) AS ILB_cgr_factor,
-       max(CASE WHEN coverage = 'ILB' THEN maturedefensive_factor END) AS ILB_maturedefensive_factor,
-       max(CASE WHEN coverage = 'ILB' THEN sdd_factor END) AS ILB_sdd_factor,
-       max(CASE WHEN coverage = 'ILB' THEN drvuse_factor END) AS ILB_drvuse_factor,
-       max(CASE WHEN coverage = 'ILB' THEN drvr_factor END) AS ILB_drvr_factor,
-       max(CASE WHEN coverage = 'ADB' THEN drvchar_factor END) AS ADB_drvchar_factor,
-       max(CASE WHEN coverage = 'ADB' THEN gsd_dtd_factor END) AS ADB_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'ADB' THEN drvrecord_factor END) AS ADB_drvrecord_factor,
-       max(CASE WHEN coverage = 'ADB' THEN sr_22_factor END) AS ADB_sr_22_factor,
-       max(CASE WHEN coverage = 'ADB' THEN cgr_factor END) AS ADB_cgr_factor,
-       max(CASE WHEN coverage = 'ADB' THEN maturedefensive_factor END) AS ADB_maturedefensive_factor,
-       max(CASE WHEN coverage = 'ADB' THEN sdd_factor END) AS ADB_sdd_factor,
-       max(CASE WHEN coverage = 'ADB' THEN drvuse_factor END) AS ADB_drvuse_factor,
-       max(CASE WHEN coverage = 'ADB' THEN drvr_factor END) AS ADB_drvr_factor,
-       max(CASE WHEN coverage = 'TDB' THEN drvchar_factor END) AS TDB_drvchar_factor,
-       max(CASE WHEN coverage = 'TDB' THEN gsd_dtd_factor END) AS TDB_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'TDB' THEN drvrecord_factor END) AS TDB_drvrecord_factor,
-       max(CASE WHEN coverage = 'TDB' THEN sr_22_factor END) AS TDB_sr_22_factor,
-       max(CASE WHEN coverage = 'TDB' THEN cgr_factor END) AS TDB_cgr_factor,
-       max(CASE WHEN coverage = 'TDB' THEN maturedefensive_factor END) AS TDB_maturedefensive_factor,
-       max(CASE WHEN coverage = 'TDB' THEN sdd_factor END) AS TDB_sdd_factor,
-       max(CASE WHEN coverage = 'TDB' THEN drvuse_factor END) AS TDB_drvuse_factor,
-       max(CASE WHEN coverage = 'TDB' THEN drvr_factor END) AS TDB_drvr_factor,
-       max(CASE WHEN coverage = 'FUN' THEN drvchar_factor END) AS FUN_drvchar_factor,
-       max(CASE WHEN coverage = 'FUN' THEN gsd_dtd_factor END) AS FUN_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'FUN' THEN drvrecord_factor END) AS FUN_drvrecord_factor,
-       max(CASE WHEN coverage = 'FUN' THEN sr_22_factor END) AS FUN_sr_22_factor,
-       max(CASE WHEN coverage = 'FUN' THEN cgr_factor END) AS FUN_cgr_factor,
-       max(CASE WHEN coverage = 'FUN' THEN maturedefensive_factor END) AS FUN_maturedefensive_factor,
-       max(CASE WHEN coverage = 'FUN' THEN sdd_factor END) AS FUN_sdd_factor,
-       max(CASE WHEN coverage = 'FUN' THEN drvuse_factor END) AS FUN_drvuse_factor,
-       max(CASE WHEN coverage = 'FUN' THEN drvr_factor END) AS FUN_drvr_factor,
-       max(CASE WHEN coverage = 'TL' THEN drvchar_factor END) AS TL_drvchar_factor,
-       max(CASE WHEN coverage = 'TL' THEN gsd_dtd_factor END) AS TL_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'TL' THEN drvrecord_factor END) AS TL_drvrecord_factor,
-       max(CASE WHEN coverage = 'TL' THEN sr_22_factor END) AS TL_sr_22_factor,
-       max(CASE WHEN coverage = 'TL' THEN cgr_factor END) AS TL_cgr_factor,
-       max(CASE WHEN coverage = 'TL' THEN maturedefensive_factor END) AS TL_maturedefensive_factor,
-       max(CASE WHEN coverage = 'TL' THEN sdd_factor END) AS TL_sdd_factor,
-       max(CASE WHEN coverage = 'TL' THEN drvuse_factor END) AS TL_drvuse_factor,
-       max(CASE WHEN coverage = 'TL' THEN drvr_factor END) AS TL_drvr_factor,
-       max(CASE WHEN coverage = 'TE' THEN drvchar_factor END) AS TE_drvchar_factor,
-       max(CASE WHEN coverage = 'TE' THEN gsd_dtd_factor END) AS TE_gsd_dtd_factor,
-       max(CASE WHEN coverage = 'TE' THEN drvrecord_factor END) AS TE_drvrecord_factor,
-       max(CASE WHEN coverage = 'TE' THEN sr_22_factor END) AS TE_sr_22_factor,
-       max(CASE WHEN coverage = 'TE' THEN cgr_factor END) AS TE_cgr_factor,
-       max(CASE WHEN coverage = 'TE' THEN maturedefensive_factor END) AS TE_maturedefensive_factor,
-       max(CASE WHEN coverage = 'TE' THEN sdd_factor END) AS TE_sdd_factor,
-       max(CASE WHEN coverage = 'TE' THEN drvuse_factor END) AS TE_drvuse_factor,
-       max(CASE WHEN coverage = 'TE' THEN drvr_factor END) AS TE_drvr_factor
-FROM rows_
-WHERE case_no NOT IN (SELECT case_no FROM rows_ GROUP BY case_no, client_id, coverage HAVING count(*) > 1)
-GROUP BY case_no, client_id
+SELECT case_no, client_id, CAST(c.position AS INTEGER) AS position, c.factor AS factor,
+       max(CASE WHEN coverage = 'BI' THEN c.value END) AS BI,
+       max(CASE WHEN coverage = 'PD' THEN c.value END) AS PD,
+       max(CASE WHEN coverage = 'MP' THEN c.value END) AS MP,
+       max(CASE WHEN coverage = 'UIM' THEN c.value END) AS UIM,
+       max(CASE WHEN coverage = 'UMP' THEN c.value END) AS UMP,
+       max(CASE WHEN coverage = 'UIMPD' THEN c.value END) AS UIMPD,
+       max(CASE WHEN coverage = 'CMP' THEN c.value END) AS CMP,
+       max(CASE WHEN coverage = 'COL' THEN c.value END) AS COL,
+       max(CASE WHEN coverage = 'PIP' THEN c.value END) AS PIP,
+       max(CASE WHEN coverage = 'UMB' THEN c.value END) AS UMB,
+       max(CASE WHEN coverage = 'PIPAdd' THEN c.value END) AS PIPAdd,
+       max(CASE WHEN coverage = 'ILB' THEN c.value END) AS ILB,
+       max(CASE WHEN coverage = 'ADB' THEN c.value END) AS ADB,
+       max(CASE WHEN coverage = 'TDB' THEN c.value END) AS TDB,
+       max(CASE WHEN coverage = 'FUN' THEN c.value END) AS FUN,
+       max(CASE WHEN coverage = 'TL' THEN c.value END) AS TL,
+       max(CASE WHEN coverage = 'TE' THEN c.value END) AS TE
+FROM cells GROUP BY case_no, client_id, c.position, c.factor
