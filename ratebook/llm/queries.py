@@ -13,7 +13,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import chat_format, decontamination, token_files, tree_encoding
+from ratebook.llm import chat_format, decontamination, hamming_search, html_text, quality, token_files, toxicity, tree_encoding
 from ratebook.llm.storage import new_folder
 
 # Appended to every document of the token files.
@@ -94,3 +94,42 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         digest(trained).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def held_out(doc_id: F.Column) -> F.Column:
+    """A fifth of all ids, kept from training."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Toxicity of every document, learnt from toxic labels outside the held-out fifth."""
+    docs = table(spark, path, "documents").select("doc_id", "text")
+    labels = table(spark, path, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
+    toxic = docs.join(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    model = toxicity.fit_toxicity(toxic, docs.where(~held_out(F.col("doc_id"))), toxicity.toxic_share(labels))
+    scored = toxicity.with_toxicity(docs, model, keep_text=False)
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Quality of every document, and whether it is good enough to keep."""
+    docs = table(spark, path, "documents").select("doc_id", "text")
+    scored = quality.with_quality(docs, quality.fit_quality(docs), keep_text=False)
+    return scored.select("doc_id", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = html_text.with_main_text(table(spark, path, "pages").select("page_id", "url", "html"), keep_html=False)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    vectors = table(spark, path, "embeddings").select("vec_id", "embedding")
+    return hamming_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
