@@ -13,7 +13,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import chat_format, decontamination, hamming_search, html_text, quality, token_files, toxicity, tree_encoding
+from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, token_files, toxicity, tree_encoding
 from ratebook.llm.storage import new_folder
 
 # Appended to every document of the token files.
@@ -133,3 +133,8 @@ def similar_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all."""
     vectors = table(spark, path, "embeddings").select("vec_id", "embedding")
     return hamming_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_copies(spark: SparkSession, path: str) -> DataFrame:
+    """The group of near copies of every document: four-word shingles, similarity of 0.85 or more."""
+    return overlap_join.similar_documents(table(spark, path, "documents"), words=4, percent=85)
