@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.components import connected_components
 from ratebook.llm.shingles import set_hashes, shingle_sets
-from ratebook.llm.storage import stored
+from ratebook.llm.storage import rows_with_keys, stored
 from ratebook.llm.text_columns import column, with_text_results
 from ratebook.llm.word_hashes import mixed
 
@@ -220,7 +220,7 @@ def _links(percent: int):
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, text_key`` for every row of ``docs``.
 
     Two documents are linked if 100 times the overlap of their sets of ``words``-word shingles
     is at least ``percent`` times their union.  The component is named by the smallest id that
@@ -256,8 +256,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     members = clusters.join(texts_of, clusters["node"] == texts_of["set_id"]).select("set_id", "root", "text_key")
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("set_id"), F.col("tiles").cast("long")).cast("int")
-    placed = members.join(sizes, "root").withColumn("tile", tile)
-    found = rows.select("text_key", "text").join(placed, "text_key").dropDuplicates(["set_id"])
+    placed = stored(members.join(sizes, "root").withColumn("tile", tile), "clusters")
+    found = rows_with_keys(rows.select("text_key", "text"), "text_key", placed.select("text_key")).join(placed, "text_key").dropDuplicates(["set_id"])
 
     def shingled(t: pa.Array) -> list[pa.Array]:
         shingles, at = shingle_sets(t, words)
@@ -270,8 +270,20 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_links(percent), "a long, b long")
     roots = connected_components(links)
 
-    named = sets.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = sets.select("doc_id", "n_shingles", "set_id", "text_key").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("root", F.coalesce("root", "set_id"))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     out = named.join(least, "root", "left")
-    return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key")
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest id.
+
+    Documents linked with nothing stay, those without words among them; exact repeats of a
+    row's id and text go.  Rows without an id stay unless they copy a row that has one."""
+    groups = similar_documents(docs, id_column, text_column, words, percent)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key")).distinct()
+    keyed = docs.withColumn("own_text_key", F.xxhash64(F.coalesce(column(text_column).cast("string"), F.lit(""))))
+    kept = keyed.join(first, column(id_column).eqNullSafe(F.col("first_id")) & (F.col("own_text_key") == F.col("first_key")), "left_semi")
+    return kept.dropDuplicates([id_column, "own_text_key"]).select(*[column(c) for c in docs.columns])

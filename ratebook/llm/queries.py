@@ -6,14 +6,14 @@ the whole table and returns one row per document, page, conversation or match.""
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
-import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, token_files, toxicity, tree_encoding
+from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, repeated_text, token_files, toxicity, tree_encoding
 from ratebook.llm.storage import new_folder
 
 # Appended to every document of the token files.
@@ -137,4 +137,10 @@ def similar_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, path: str) -> DataFrame:
     """The group of near copies of every document: four-word shingles, similarity of 0.85 or more."""
-    return overlap_join.similar_documents(table(spark, path, "documents"), words=4, percent=85)
+    return overlap_join.similar_documents(table(spark, path, "documents"), words=4, percent=85).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
+    cut = repeated_text.without_repeated_text(table(spark, path, "documents").select("doc_id", "text"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest(F.col("kept")).alias("kept_sha256"))

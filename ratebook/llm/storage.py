@@ -5,7 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,3 +38,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_with_keys(df: DataFrame, key: str, keys: DataFrame, bits: int = 22) -> DataFrame:
+    """The rows of ``df`` whose long column ``key`` may be among those of the one-column table ``keys``.
+
+    Tasks get a bitmap of fixed size, whatever the number of keys, so a join that follows
+    shuffles little more than its matches."""
+    size = 1 << bits
+    marked = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(size)).cast("int").alias("at")).distinct().toArrow()["at"].to_numpy()
+    bitmap = np.zeros(size, bool)
+    bitmap[marked] = True
+    shared = df.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+    at = df.columns.index(key)
+
+    def run(batches):
+        wanted = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[np.asarray(batch.column(at)) % size]))
+
+    return df.mapInArrow(run, df.schema)

@@ -42,12 +42,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tu
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of every span, the same wherever they lie."""
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which the hash of any span follows, and the factor for each start:
+    ``mixed((sums[end] - sums[start]) * factor[start])``."""
     power, inverse = _power(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    return sums, inverse
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of every span, the same wherever they lie."""
+    sums, factor = prefix_sums(data)
+    return mixed((sums[ends] - sums[starts]) * factor[starts])
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
