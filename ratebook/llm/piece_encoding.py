@@ -29,7 +29,7 @@ LETTER = _table("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 CLOSING = _table('.,;:!?)"')
 
 # Pieces that a worker remembers; beyond that it starts over.
-MOST_PIECES = 1_500_000
+MOST_PIECES = 1_000_000
 # Texts that mark the end of a piece, if the tokenizer gives them one id of their own.
 SEPARATORS = ("\n", " \x01 ")
 

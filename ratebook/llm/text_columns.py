@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Bytes of text that one call of a function gets, unless a single text is longer.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def column(name: str) -> Column:

@@ -74,8 +74,8 @@ def read_token_files(spark: SparkSession, path: str, where: Column | None = None
 def token_positions(files: DataFrame) -> DataFrame:
     """Token files with ``start``: how many tokens all documents before this one have.
 
-    Only one row per written part is gathered to add up the parts."""
+    Only one row per written part is gathered to add up the parts, and sent to every task."""
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("tokens_in_part"))
     before = F.coalesce(F.sum("tokens_in_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = parts.select("part", before.alias("tokens_before"))
-    return files.join(starts, "part").withColumn("start", F.col("tokens_before") + F.col("part_start")).drop("tokens_before")
+    return files.join(F.broadcast(starts), "part").withColumn("start", F.col("tokens_before") + F.col("part_start")).drop("tokens_before")
