@@ -4,7 +4,7 @@ Exact and without comparing all pairs:
 
 1. Each set is cut by hash range into so many parts that two similar sets must have one part
    in common.  Sets that share a part meet in a group.
-2. A set is also a point: how many of its shingles fall into each of 32 hash groups.  The sum
+2. A set is also a point: how many of its shingles fall into each hash group.  The sum
    of the coordinate minima of two points bounds the overlap of their sets.  An R-tree over a
    group's points finds the pairs whose bound is high enough, and a spanning forest of them
    is enough to see which sets could be connected at all.
@@ -27,7 +27,9 @@ from ratebook.llm.storage import rows_with_keys, stored
 from ratebook.llm.text_columns import column, with_text_results
 from ratebook.llm.word_hashes import mixed
 
-GROUPS = 32
+GROUPS = 64
+# The same where shingles are at hand: the finer the groups, the closer the bound.
+FINE_GROUPS = 512
 # Sizes within a factor of STEP share a way of cutting.
 STEP = 1.5
 # Parts beyond those that similar sets may differ in; a set with as many empty parts as similar
@@ -35,7 +37,7 @@ STEP = 1.5
 SPARE_PARTS = 3
 LEAF = 16
 # Sets of one cluster that are compared in one task; larger clusters are compared tile by tile.
-TILE = 8192
+TILE = 32_768
 
 
 def least_overlap(a, b, percent: int):
@@ -67,10 +69,10 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def group_counts(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+def group_counts(shingles: np.ndarray, at: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     """How many shingles of each set fall into each hash group."""
     owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    return np.bincount(owner * GROUPS + (shingles % np.uint64(GROUPS)).astype(np.int64), minlength=(len(at) - 1) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+    return np.bincount(owner * groups + (shingles % np.uint64(groups)).astype(np.int64), minlength=(len(at) - 1) * groups).reshape(-1, groups).astype(np.int32)
 
 
 class CountTree:
@@ -210,7 +212,7 @@ def _links(percent: int):
                 some = table.slice(start, stop - start)
                 set_id, sets, tile = _values(some, "set_id"), _rows_of(some, "shingles", np.uint64), _values(some, "tile")
                 at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-                points = group_counts(np.concatenate(sets), at)
+                points = group_counts(np.concatenate(sets), at, FINE_GROUPS if len(sets) > LEAF else GROUPS)
                 links = spanning_links(points, percent, lambda i, j, sets=sets: len(np.intersect1d(sets[i], sets[j], assume_unique=True)), tile if tile[0] != tile[-1] or (tile != tile[0]).any() else None)
                 if links:
                     a, b = np.array(links).T
