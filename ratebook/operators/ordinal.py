@@ -2,26 +2,31 @@
 
 ``F.row_number().over(Window.partitionBy(key))`` buffers each group in a single task; a
 fleet policy holding a large share of all vehicles would then be sorted by one core.
-``number_within`` instead range-partitions on the full sort order, so a hot group is
-spread over several partitions, numbers rows locally inside each (partition, group)
-piece, and adds the sizes of the group's pieces in earlier partitions.  The offsets
-table has one row per (group, partition piece), so it stays small per group.
+``number_within`` can instead cut groups into pieces by the value of the leading sort column,
+number rows inside each (group, piece), and add the sizes of the group's earlier pieces.
 
-Rows land in pieces by their sort-key values and the exchange's fixed range bounds, so a
-recomputed task after an executor loss puts every row in the same piece again.
+A row's piece follows from its own values and from cut points that are fixed once, so every
+part of a plan, and every recomputed task, puts it in the same piece.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MOST_PIECES = 32
+
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    spark = df.sparkSession
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _piece(df: DataFrame, leading: str | None, descending: bool, pieces: int) -> Column:
+    """The piece of a row, ascending in the sort order: nulls first, or last if descending."""
+    if leading is None or pieces < 2:
+        return F.lit(0)
+    shares = [i / pieces for i in range(1, pieces)]
+    cuts = df.agg(F.percentile_approx(leading, shares, 1000)).first()[0] or []
+    above = reduce(lambda n, cut: n + (F.col(leading) > F.lit(cut)).cast("int"), sorted(set(cuts)), F.lit(0))
+    return F.coalesce(-above, F.lit(1)) if descending else F.coalesce(above, F.lit(-1))
 
 
 def number_within(
@@ -31,14 +36,20 @@ def number_within(
     name: str = "ordinal",
     count_name: str | None = None,
     partitions: int | None = None,
+    leading: str | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group in ``order``.
 
     ``order`` must be a total order for reproducible results (rows equal on every order
     column get consecutive numbers in either order).  With ``count_name`` the group's row
     count is added too.
+
+    ``leading`` names the numeric column that ``order`` begins with (nulls first, or
+    ``descending`` with nulls last); groups are then cut by it into at most ``partitions``
+    pieces, so that a hot group is spread over several tasks.
     """
-    numbered, _ = number_and_count(df, keys, order, name, count_name, partitions)
+    numbered, _ = number_and_count(df, keys, order, name, count_name, partitions, leading, descending)
     return numbered
 
 
@@ -49,25 +60,15 @@ def number_and_count(
     name: str = "ordinal",
     count_name: str | None = None,
     partitions: int | None = None,
+    leading: str | None = None,
+    descending: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """``number_within`` plus a (keys, count) table with one row per group.
-
-    The counts come from the per-piece sizes, so they reuse the range exchange instead of
-    reading ``df`` again.
-    """
+    """``number_within`` plus a (keys, count) table with one row per group."""
     count_name = count_name or "_count"
-    n = _partitions(df, partitions)
-    sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ranged = df.repartitionByRange(n, *sort_exprs).withColumn("_piece", F.spark_partition_id())
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must see one assignment of rows to pieces.  Spark normally
-        # reuses the range exchange for them (its bounds are fixed once, and a lost map
-        # output is recomputed with the same bounds); without reuse, the pieces are
-        # written to the checkpoint folder first.
-        ranged = ranged.checkpoint(eager=True)
-    local = Window.partitionBy("_piece", *keys).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    pieces = ranged.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_n"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.withColumn("_piece", _piece(df, leading, descending, min(n, MOST_PIECES)))
+    numbered = cut.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order)))
+    pieces = cut.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(
         Window.unboundedPreceding, -1
     )

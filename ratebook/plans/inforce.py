@@ -28,7 +28,7 @@ DateLike = str | dt.date
 
 
 def _states(states: Sequence[str] | None) -> list[str]:
-    return list(states) if states else list(ALL_STATES)
+    return list(ALL_STATES) if states is None else list(states)
 
 
 def not_cancelled(und_code5: str = "und_code5"):

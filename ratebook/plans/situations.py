@@ -44,8 +44,8 @@ def align_by_ordinal(vehicles: DataFrame, drivers: DataFrame, key: str = "pol_sq
     side) are put on every row.  Rows per key = max(vehicles, drivers).
     """
     shared = ["policy_id", "risk_state"]
-    vn, v_counts = number_and_count(vehicles, [key], vehicle_order(), "ordinal", "_nv")
-    dn, d_counts = number_and_count(drivers, [key], driver_order(), "ordinal", "_nd")
+    vn, v_counts = number_and_count(vehicles, [key], vehicle_order(), "ordinal", "_nv", leading="unit")
+    dn, d_counts = number_and_count(drivers, [key], driver_order(), "ordinal", "_nd", leading="driver_id", descending=True)
     vn = vn.drop("pol_beg_ts", "_nv")
     dn = dn.drop("pol_beg_ts", "_nd")
     for c in shared:
@@ -323,7 +323,7 @@ def rating_situations(
     for code in COVERAGE_CODES:
         src = SPLIT_LIMITS.get(code)
         limit_cols[LIMIT_LABELS[code]] = options[src] if src else F.col(f"{code}_Limit")
-    limit_cols["Work Loss"] = F.when(F.col("risk_state") == "MN", options["work_loss"]).otherwise(
+    limit_cols["Work Loss"] = F.when((F.col("risk_state") == "MN") & F.col("PIP_Limit").isNotNull(), options["work_loss"]).otherwise(
         F.col("ILB_Limit")
     )
     limit_side = limits.select(

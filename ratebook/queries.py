@@ -7,6 +7,7 @@ query returns.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,8 +221,13 @@ def rate_change_by_state_coverage(spark: SparkSession, path: str, eval_date=DEFA
 
 
 def _job_output(spark: SparkSession, job: str, path: str) -> str:
-    """A stable folder per job and input book under the session's output folder."""
-    return os.path.join(output_root(spark), job, os.path.basename(os.path.normpath(path)))
+    """A stable folder per job and input book under the session's output folder.
+
+    The name ends in a digest of the book's whole path, so books whose folders have the same
+    name do not share one."""
+    whole = os.path.normpath(path)
+    digest = hashlib.sha256(whole.encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), job, f"{os.path.basename(whole)}-{digest}")
 
 
 def premium_extract_job(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE, output=None) -> DataFrame:

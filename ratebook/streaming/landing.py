@@ -43,8 +43,11 @@ def land_history_stream(
         checked = batch.withColumn("failed_check", structural_failure()).withColumn(
             "landing_batch", F.lit(batch_id).cast("bigint")
         )
-        checked.filter(F.col("failed_check").isNull()).drop("failed_check").write.mode("append").parquet(landed)
-        checked.filter(F.col("failed_check").isNotNull()).write.mode("append").parquet(quarantine)
+        valid = F.col("failed_check").isNull()
+        # A batch that is replayed after a failure replaces its own partition.
+        for rows_of, path in ((checked.filter(valid).drop("failed_check"), landed), (checked.filter(~valid), quarantine)):
+            replaced = rows_of.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            replaced.partitionBy("landing_batch").parquet(path)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -67,3 +67,30 @@ def test_number_within_without_exchange_reuse(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert numbers == list(range(1, 801))
+
+
+def test_numbering_in_pieces_is_exact_whatever_is_sampled(spark):
+    rnd = random.Random(11)
+    rows = [("hot", rnd.choice([None, *range(400)]), i) for i in range(4000)]
+    rows += [(f"k{j}", rnd.randint(0, 400), i) for j in range(150) for i in range(rnd.randint(1, 4))]
+    df = spark.createDataFrame(rows, "k string, u int, i int")
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, "2")
+    try:
+        for descending in (False, True):
+            first = F.col("u").desc_nulls_last() if descending else F.col("u").asc_nulls_first()
+            order = [first, F.col("i").asc()]
+            got = number_within(df, ["k"], order, "n", "c", partitions=8, leading="u", descending=descending)
+            group = Window.partitionBy("k")
+            want = df.withColumn("n", F.row_number().over(group.orderBy(*order))).withColumn("c", F.count("*").over(group).cast("int"))
+            assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_a_hot_group_is_numbered_in_several_pieces(spark):
+    from ratebook.operators.ordinal import _piece
+
+    df = spark.range(1000).select(F.lit("hot").alias("k"), F.col("id").alias("u"))
+    sizes = [r["count"] for r in df.groupBy(_piece(df, "u", False, 8).alias("p")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 200
