@@ -37,6 +37,9 @@ LEAST_WORDS = 8
 # "Words seen before" grows with length; it votes on windows of this many words.
 SEEN_WINDOW = 40
 
+# The share of good texts that a labeller may call bad.
+MOST_FALSE_ALARMS = 0.0005
+
 BUCKETS = 1 << 10
 SLICE_TEXTS = 2000
 
@@ -98,6 +101,10 @@ def estimate_labels(patterns: np.ndarray, counts: np.ndarray, steps: int = 100)
         share = np.empty(2)
         for k, weight in enumerate((counts * (1 - good), counts * good)):
             rates[k] = (np.einsum("p,plv->lv", weight, one_hot) + 0.5) / (weight.sum() + 1.5)
+            if k:  # good text is rarely called bad; else a rare kind of bad text could pass as good
+                over = np.maximum(rates[k, :, 2] - MOST_FALSE_ALARMS, 0)
+                rates[k, :, 2] -= over
+                rates[k, :, 1] += over
             share[k] = (weight.sum() + 1) / (counts.sum() + 2)
         log = [np.log(share[k]) + np.einsum("plv,lv->p", one_hot, np.log(rates[k])) for k in (0, 1)]
         good = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
