@@ -245,5 +245,6 @@ def without_repeated_text(docs: DataFrame, text_column: str = "text", length: in
 
 
 def as_text(kept: Column) -> Column:
-    """Remaining bytes as text; a character that was cut at the edge of a removed string goes."""
-    return F.replace(F.decode(kept, "UTF-8"), F.lit("�"), F.lit(""))
+    """Remaining bytes as text; what is left of a character cut at the edge of a removed string
+    goes, and so do replacement characters (U+FFFD)."""
+    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))

@@ -60,7 +60,7 @@ def test_near_copies_match_all_pairs(docs, rows):
     same([tuple(r) for r in overlap_join.similar_documents(docs, words=4, percent=85).drop("text_key").collect()], want)
 
 
-def test_repeated_text_matches_counting(docs, rows, monkeypatch):
+def test_repeated_text_matches_counting(docs, rows):
     length, counts = 150, collections.Counter()
     data = [(r[1] or "").encode() for r in rows]
     for d in data:
@@ -76,6 +76,11 @@ def test_repeated_text_matches_counting(docs, rows, monkeypatch):
     same([(r.doc_id, bytearray(r.kept), r.n_removed) for r in got.collect()], want)
 
 
+def test_remaining_bytes_with_a_cut_character_become_text(spark):
+    kept = spark.createDataFrame([(bytearray("aé".encode()[:2] + b"b"),), (bytearray(b""),)], "kept binary")
+    assert sorted(r[0] for r in kept.select(repeated_text.as_text(F.col("kept"))).collect()) == ["", "ab"]
+
+
 def test_suffix_array_matches_sorting():
     rng = random.Random(3)
     for n in [0, 1, 2, *range(3, 60)]:
