@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import keys, rules
 from ratebook.functions.limits import COVERAGE_CODES
-from ratebook.operators.temporal import as_date
+from ratebook.operators.temporal import as_date, match_versions
 from ratebook.plans import inforce
 from ratebook.sources.tables import Book
 
@@ -58,47 +58,46 @@ def inforce_monthly_snapshots(
 ) -> DataFrame:
     """The in-force vehicle book at every month end of a period, by state.
 
-    Rather than one snapshot job per month, each vehicle and policy row is expanded to the
-    month ends it can qualify for (at most one per month of the period), and the version
-    match joins on (policy term, month end): one pass over the tables for the whole period.
+    Each vehicle version is matched to its policy version once, and only the pair is expanded
+    to the month ends that both the term and the vehicle version cover.
     """
     ends = month_ends(first_month, last_month)
-    dates = F.array(*[F.lit(d) for d in ends])
-    p = book.policy_hist
+    p, v = book.policy_hist, book.vehicle_hist
+    first, last = (F.lit(d) for d in (ends[0], ends[-1]))
     pol = p.filter(
         (p.data_source_cc == inforce.SOURCE_SYSTEM)
         & p.risk_state.isin(inforce._states(states))
+        & (p.policy_eff_date <= last)
+        & (p.policy_exp_date > first)
         & inforce.not_cancelled()
         & ~keys.is_test_policy("policy_number")
     ).select(
         "pol_sql_key",
         "risk_state",
+        "policy_eff_date",
+        "policy_exp_date",
         F.col("hist_beg_eff_ts").alias("pol_beg_ts"),
         F.col("hist_end_eff_ts").alias("pol_end_ts"),
-        F.explode(
-            F.filter(dates, lambda d: (F.col("policy_eff_date") <= d) & (F.col("policy_exp_date") > d))
-        ).alias("eval_date"),
     )
-    v = book.vehicle_hist
-    veh = v.filter(v.data_source_cc == inforce.SOURCE_SYSTEM).select(
+    veh = v.filter(
+        (v.data_source_cc == inforce.SOURCE_SYSTEM)
+        & (v.hist_beg_eff_ts <= F.to_timestamp_ntz(last))
+        & (v.hist_end_eff_ts >= F.to_timestamp_ntz(first))
+    ).select(
         "pol_sql_key",
         keys.int_or_zero("unit").alias("unit"),
+        F.col("hist_beg_eff_ts").alias("veh_beg_ts"),
         F.col("hist_end_eff_ts").alias("veh_end_ts"),
-        F.explode(
-            F.filter(
-                dates,
-                lambda d: (F.col("hist_beg_eff_ts") <= F.to_timestamp_ntz(d))
-                & (F.col("hist_end_eff_ts") >= F.to_timestamp_ntz(d)),
-            )
-        ).alias("eval_date"),
     )
-    cond = (
-        (pol.pol_sql_key == veh.pol_sql_key)
-        & (pol.eval_date == veh.eval_date)
-        & (pol.pol_beg_ts < veh.veh_end_ts)
-        & (pol.pol_end_ts >= veh.veh_end_ts)
+    matched = match_versions(pol, veh, "pol_sql_key", "pol_beg_ts", "pol_end_ts", "veh_end_ts")
+    covered = F.filter(
+        F.array(*[F.lit(d) for d in ends]),
+        lambda d: (F.col("policy_eff_date") <= d)
+        & (F.col("policy_exp_date") > d)
+        & (F.col("veh_beg_ts") <= F.to_timestamp_ntz(d))
+        & (F.col("veh_end_ts") >= F.to_timestamp_ntz(d)),
     )
-    pairs = pol.join(veh, cond, "inner").select(pol.eval_date, pol.risk_state, pol.pol_sql_key, veh.unit)
+    pairs = matched.select("risk_state", "pol_sql_key", "unit", F.explode(covered).alias("eval_date"))
     return pairs.groupBy("eval_date", "risk_state").agg(
         F.count_distinct("pol_sql_key", "unit").alias("vehicles"),
         F.count_distinct("pol_sql_key").alias("policies"),

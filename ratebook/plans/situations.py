@@ -9,6 +9,7 @@ outer join on (policy term, ordinal), where every key is unique.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import dates, keys, rules
+from ratebook.functions.conversions import rate_level_number, with_companions
 from ratebook.functions.limits import COVERAGE_CODES, LIMIT_LABELS
 from ratebook.operators.layout import conform_to_template, order_present_columns
 from ratebook.operators.ordinal import number_and_count
@@ -111,15 +113,16 @@ def inforce_vehicles(
     """The Situations vehicle section: one row per in-force vehicle version with its policy
     and vehicle rating inputs recoded for the rater.
 
-    ``limits`` may pass in-force coverages already pivoted for the same states and date
-    (any grain); the current BI limit is their greatest ``BI_Limit`` per vehicle."""
+    ``limits`` may pass one row per (``pol_sql_key``, ``unit``) with the vehicle's
+    ``current_bi``; its other columns are put behind the section's own."""
     pairs = inforce.vehicle_pairs(
         book, states, eval_date, policy_columns=POLICY_COLUMNS, vehicle_columns=VEHICLE_COLUMNS
     )
     if limits is None:
-        limits = inforce.inforce_coverages(book, states, eval_date, grain="vehicle")
-    current = codes.current_bi_limits(limits)
-    pairs = pairs.join(current, ["pol_sql_key", "unit"], "left")
+        limits = inforce.vehicle_limits(book, states, eval_date).select(
+            "pol_sql_key", "unit", F.col("BI_Limit").alias("current_bi")
+        )
+    pairs = pairs.join(limits, ["pol_sql_key", "unit"], "left")
     prior_code = rules.prior_bi_code("prior_bi_limit")
     return pairs.select(
         as_date(eval_date).alias("eval_date"),
@@ -204,6 +207,8 @@ def inforce_vehicles(
         F.col("no_of_latepymnts").alias("number_of_late_payments"),
         F.col("no_of_non_paycanc").alias("number_of_cancellations"),
         "lapse_days",
+        "first_vehicle",
+        *[F.col(f"`{c}`") for c in limits.columns if c not in ("pol_sql_key", "unit", "current_bi")],
     )
 
 
@@ -257,13 +262,14 @@ def inforce_drivers(
     )
 
 
-# Situations labels of the vehicle, limit and driver fields, as the rater names them.
+# Situations labels of the vehicle, limit and driver fields, as the rater names them.  Any other
+# label that spells a field's name ("Annual Miles", "LAPSE_DAYS") is found by that name.
 VEHICLE_LABELS = {
     "POL_NUM": "policy_id", "Pol_Symbol": "policy_symbol", "Ordinal": "ordinal",
     "Vehicle Count": "vehicle_count", "Driver Count": "driver_count", "ST_ABB": "risk_state",
     "EVAL_DATE": "eval_date", "Policy Effective Date": "policy_eff_date",
     "Policy Expiration Date": "policy_exp_date", "Vehicle #": "unit",
-    "Vehicle Type": "vehicle_type", "Model Year": "model_year", "Zip Code": "zip5",
+    "Vehicle Type": "vehicle_type", "Model Year": "model_year", "Zip Code": "zip5", "ZIP Code": "zip5",
     "Zone": "zone", "Vehicle Index": "vehicle_index", "Symbol": "symbol",
     "CMP Symbol": "cmp_symbol", "COL Symbol": "col_symbol",
     "Amount of Insurance": "amount_of_insurance", "Rate Level": "rate_level",
@@ -275,6 +281,18 @@ VEHICLE_LABELS = {
     "Assigned Driver Age": "assigned_driver_age",
     "Mature/Defensive Indicator": "mature_defensive_ind", "PA Tort": "pa_tort",
     "NJ Lawsuit": "nj_lawsuit",
+    # The same fields, as the in-force extracts name them.
+    "POLICY_NUMBER": "policy_id", "Persistency in months": "persistency",
+    "Group Discount Code": "group_discount", "Go PaperLess Discount": "paperless_discount",
+    "Preferred Payment Type": "payment_type", "Capping Factors": "capping_factor",
+    "Tort included": "pa_tort", "Limitation on Lawsuit Option": "nj_lawsuit", "SYM": "symbol",
+    "SYM CMP": "cmp_symbol", "SYM COL": "col_symbol", "BIPD LPMP SYM": "bipd_lpmp_symbol",
+    "PIPMED LPMP SYM": "pipmed_lpmp_symbol", "High Value (Original Cost)": "cost_new",
+    "MC Engine Size (in cc)": "cubic_centimeters", "Annual Mileage": "annual_miles",
+    "MC Assigned Driver Age": "assigned_driver_age",
+    "MC/MH Mature/Defensive Driver Indicator": "mature_defensive_ind",
+    "pol_beg": "pol_beg_ts", "pol_end": "pol_end_ts", "HIST_BEG_EFF_TS": "veh_beg_ts",
+    "HIST_END_EFF_TS": "veh_end_ts",
 }
 OPTION_LABELS = {
     "Stack/Option 1": "option_1", "Stack/Option 2": "option_2", "CMP Full Glass": "full_glass",
@@ -291,8 +309,32 @@ DRIVER_LABELS = {
     "College Graduate": "college_graduate", "Mature/Defensive": "mature_defensive",
     "Safe Year Level": "safe_year_level", "Driver Usage": "driver_usage",
     "Driver DOB": "driver_dob",
+    "RTNG_FIRST_POLICY_DATE": "rating_first_policy_date",
+    "Chargeable plus waived accidents in the past 3 years": "chargeable_accidents",
+    "Good Driver (For future Use)": "good_driver", "LastCitationDate": "last_citation_date",
 }
 SPLIT_LIMITS = {"UMB": "um", "UIM": "uim", "CMP": "cmp", "PIP": "pip", "MP": "mp"}
+# Fields of a vehicle or driver slot itself, present whichever side the slot has.
+SLOT_FIELDS = ["policy_id", "risk_state", "ordinal", "vehicle_count", "driver_count", "pol_sql_key"]
+# Labels whose text cells a rater reads as numbers or as true and false.
+NUMERIC_LABELS = [
+    "Vehicle Index", "Persistency in months", "Work Loss", "Symbol", "CMP Symbol", "COL Symbol",
+    "SYM", "SYM CMP", "SYM COL", "BIPD LPMP SYM", "PIPMED LPMP SYM", "MC Engine Size (in cc)",
+    "Model Year", "Annual Mileage", "Assigned Driver Age", "MC Assigned Driver Age",
+    *[LIMIT_LABELS[c] for c in ("PD", "MP", "UMP", "CMP", "COL", "PIP")],
+]
+FLAG_LABELS = [
+    "Prior Insurance", "Paperless Discount", "Go PaperLess Discount", "PA Tort", "Tort included",
+    "Stack/Option 1", "Stack/Option 2", "Passive Restraint Discount", "Anti-lock Brake Discount",
+    "Package Discount Type", "Anti-theft Discount", "Loan/Lease", "Mature/Defensive Indicator",
+    "MC/MH Mature/Defensive Driver Indicator", "Away At School", "Good Student", "CMP Full Glass",
+    "Driver Training", "SR-22", "College Graduate", "Mature/Defensive",
+]
+
+
+def field_name(label: str) -> str:
+    """The field that a label spells: ``Auto/Home Discount`` is ``auto_home_discount``."""
+    return re.sub(r"[^a-z0-9]+", "_", label.lower()).strip("_")
 
 
 def template_names(book: Book, list_name: str) -> list[str]:
@@ -307,57 +349,75 @@ def template_names(book: Book, list_name: str) -> list[str]:
     return [r["name"] for r in rows]
 
 
+def limit_fields(limits: DataFrame) -> DataFrame:
+    """Per (policy term, unit): the current BI limit, and every limit and option by its label."""
+    options = codes.state_option_columns()
+    labelled = {}
+    for code in COVERAGE_CODES:
+        src = SPLIT_LIMITS.get(code)
+        labelled[LIMIT_LABELS[code]] = options[src] if src else F.col(f"{code}_Limit")
+    labelled["Work Loss"] = F.when(
+        (F.col("risk_state") == "MN") & F.col("PIP_Limit").isNotNull(), options["work_loss"]
+    ).otherwise(F.col("ILB_Limit"))
+    labelled |= {label: options[src] for label, src in OPTION_LABELS.items()}
+    return limits.select(
+        "pol_sql_key", "unit", F.col("BI_Limit").alias("current_bi"),
+        *[c.alias(f"limit {label}") for label, c in labelled.items()],
+    )
+
+
 def rating_situations(
     book: Book,
     states: Sequence[str] | None = None,
     eval_date=DEFAULT_EVAL_DATE,
     template: Sequence[str] | None = None,
+    *,
+    typed: bool = False,
 ) -> DataFrame:
     """The Situations table: in-force vehicles with their limits and state option splits,
     beside the rated drivers, one row per vehicle or driver slot of a policy term, in the
-    situation template's column order (absent template columns are blank)."""
-    limits = inforce.vehicle_limits(book, states, eval_date)
-    vehicles = inforce_vehicles(book, states, eval_date, limits=limits)
-    options = codes.state_option_columns()
-    limit_cols = {}
-    for code in COVERAGE_CODES:
-        src = SPLIT_LIMITS.get(code)
-        limit_cols[LIMIT_LABELS[code]] = options[src] if src else F.col(f"{code}_Limit")
-    limit_cols["Work Loss"] = F.when((F.col("risk_state") == "MN") & F.col("PIP_Limit").isNotNull(), options["work_loss"]).otherwise(
-        F.col("ILB_Limit")
-    )
-    limit_side = limits.select(
-        "pol_sql_key",
-        "unit",
-        *[c.alias(f"lim::{label}") for label, c in limit_cols.items()],
-        *[options[src].alias(f"lim::{label}") for label, src in OPTION_LABELS.items()],
-    )
-    v = vehicles.join(limit_side, ["pol_sql_key", "unit"], "left")
-    d = inforce_drivers(book, states, eval_date)
-    v_cols = [
-        c for c in dict.fromkeys(VEHICLE_LABELS.values()) if c in v.columns and c not in ("policy_id", "risk_state")
-    ]
-    v_side = v.select(
-        "pol_sql_key", "policy_id", "risk_state", "veh_beg_ts", "veh_end_ts", "pol_beg_ts",
-        *[c for c in v_cols if c not in ("pol_sql_key",)],
-        *[F.col(f"`{c}`") for c in v.columns if c.startswith("lim::")],
+    situation template's column order.
+
+    A template may name any field of the vehicle and driver sections, by its label or its name
+    (a name that both have is the vehicle's); other names give blank columns.  ``typed`` adds
+    ``<label>_num`` and ``<label>_flag`` columns for text cells that hold numbers or flags."""
+    names = list(template) if template is not None else template_names(book, "situation_template")
+    vehicles = inforce_vehicles(
+        book, states, eval_date, limits=limit_fields(inforce.vehicle_limits(book, states, eval_date))
     )
-    d_side = d.select(
-        "pol_sql_key", "policy_id", "risk_state", "drv_beg_ts", "drv_end_ts", "pol_beg_ts",
-        "driver_id",
-        *[F.col(c).alias(f"drv::{c}") for c in DRIVER_LABELS.values() if c != "driver_id"],
+    drivers = inforce_drivers(book, states, eval_date)
+    v_used, d_used, labelled = {}, {}, {}
+    for label in names:
+        v_field = VEHICLE_LABELS.get(label, field_name(label))
+        if label not in VEHICLE_LABELS and f"limit {label}" in vehicles.columns:
+            v_field = f"limit {label}"
+        if label in DRIVER_LABELS:
+            d_used[f"driver {label}"] = F.col(DRIVER_LABELS[label])
+            labelled[label] = f"driver {label}"
+        elif v_field in SLOT_FIELDS:
+            labelled[label] = v_field
+        elif v_field in vehicles.columns:
+            v_used[f"vehicle {label}"] = F.col(f"`{v_field}`")
+            labelled[label] = f"vehicle {label}"
+        elif v_field in drivers.columns:
+            d_used[f"driver {label}"] = F.col(v_field)
+            labelled[label] = f"driver {label}"
+    aligned = align_by_ordinal(
+        vehicles.select(
+            "pol_sql_key", "policy_id", "risk_state", "unit", "veh_beg_ts", "veh_end_ts", "pol_beg_ts",
+            *[c.alias(name) for name, c in v_used.items()],
+        ),
+        drivers.select(
+            "pol_sql_key", "policy_id", "risk_state", "driver_id", "drv_beg_ts", "drv_end_ts", "pol_beg_ts",
+            *[c.alias(name) for name, c in d_used.items()],
+        ),
     )
-    aligned = align_by_ordinal(v_side, d_side)
-    labelled = {}
-    for label, src in VEHICLE_LABELS.items():
-        labelled[label] = F.col(src)
-    for label in list(limit_cols) + list(OPTION_LABELS):
-        labelled[label] = F.col(f"`lim::{label}`")
-    for label, src in DRIVER_LABELS.items():
-        labelled[label] = F.col(src) if src == "driver_id" else F.col(f"`drv::{src}`")
-    wide = aligned.select(*[c.alias(label) for label, c in labelled.items()])
-    names = list(template) if template is not None else template_names(book, "situation_template")
-    return conform_to_template(wide, names)
+    wide = aligned.select(*[F.col(f"`{src}`").alias(label) for label, src in labelled.items()])
+    out = conform_to_template(wide, names)
+    if not typed:
+        return out
+    out = with_companions(out, NUMERIC_LABELS, FLAG_LABELS)
+    return out.withColumn("Rate Level_num", rate_level_number("Rate Level")) if "Rate Level" in names else out
 
 
 def premium_table(

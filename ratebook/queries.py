@@ -50,6 +50,14 @@ def policy_rating_codes(spark: SparkSession, path: str) -> DataFrame:
     return codes.policy_rating_codes(load_book(spark, path))
 
 
+def policy_job_numbers(spark: SparkSession, path: str) -> DataFrame:
+    return codes.policy_job_numbers(load_book(spark, path))
+
+
+def vehicle_index_window(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return codes.vehicle_index_window(load_book(spark, path), states, eval_date)
+
+
 def vehicle_discount_codes(spark: SparkSession, path: str) -> DataFrame:
     return codes.vehicle_discount_codes(load_book(spark, path))
 

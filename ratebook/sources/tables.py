@@ -108,6 +108,8 @@ SCHEMA_DDL: dict[str, str] = {
         "st_abb string, pol_sql_key string, unit string, coverage_cd string, eval_date date, "
         "current_prem decimal(12,2), proposed_prem decimal(12,2)"
     ),
+    "policy_jobs": "job_nbr bigint, policy_number string, job_type_cd string, tran_proc_ts timestamp_ntz",
+    "vehicle_base_rates": "pol_sql_key string, unit string, hist_beg_eff_ts timestamp_ntz, base_rate_mod string",
 }
 
 HISTORY_TABLES = ("policy_hist", "vehicle_hist", "coverage_hist", "driver_hist")

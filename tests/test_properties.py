@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook import queries
-from ratebook.sources.tables import SCHEMAS, table_path
+from ratebook.plans import factors, situations
+from ratebook.sources.tables import SCHEMAS, load_book, table_path
 
 
 def test_alignment_rows_per_key_is_max_of_counts(spark, sf01):
@@ -132,3 +133,25 @@ def test_state_coverage_totals_add_up_to_state_totals(spark, sf01):
     joined = check.join(by_cov, "st_abb", "full")
     assert joined.filter((F.col("c") != F.col("current_total")) | (F.col("p") != F.col("proposed_total"))).count() == 0
     assert joined.filter(F.col("c").isNull() | F.col("current_total").isNull()).count() == 0
+
+
+def test_template_may_name_any_extract_field(spark, sf001):
+    names = ["POLICY_NUMBER", "Insurance_Score", "Annual Mileage", "Number of Late Payments", "LICENSED_EXPER", "no such"]
+    book = load_book(spark, sf001)
+    sit = situations.rating_situations(book, template=names, typed=True)
+    assert sit.columns == [*names, "Annual Mileage_num"]
+    filled = sit.agg(*[F.count(F.nullif(F.col(f"`{n}`").cast("string"), F.lit(""))).alias(n) for n in names]).first()
+    assert all(filled[n] > 0 for n in names[:-1]) and filled["no such"] == 0
+    scores = situations.inforce_vehicles(book).agg(F.sum("insurance_score")).first()[0]
+    assert sit.agg(F.sum("Insurance_Score")).first()[0] == scores
+
+
+def test_comparison_is_exact_unless_a_tolerance_is_given(spark):
+    cells = [("1.25", False, False), ("\t1.25\n", False, False), ("1.2500000000000000000001", True, False),
+             ("1.2509", True, False), ("1.26", True, True), ("\t\n", True, True), ("n/a", False, False)]
+    df = spark.createDataFrame(cells, "rater string, exact boolean, loose boolean").withColumn(
+        "engine", F.lit("1.25").cast("decimal(18,6)")
+    )
+    for name, tolerance in (("exact", "0"), ("loose", "0.001")):
+        rule = factors.mismatch_rule(F.col("engine"), F.col("rater"), F.lit(True), tolerance)
+        assert df.filter(rule != F.col(name)).count() == 0
