@@ -8,8 +8,10 @@ Exact and without comparing all pairs:
    of the coordinate minima of two points bounds the overlap of their sets.  An R-tree over a
    group's points finds the pairs whose bound is high enough, and a spanning forest of them
    is enough to see which sets could be connected at all.
-3. The shingles of such sets are brought together once, the R-tree again proposes pairs, and
-   counting their common shingles decides.  Pairs already connected are not looked at."""
+3. The shingles of such sets are brought together once.  Similar sets have one of their rarest
+   shingles in common, which parts sets that only share a passage.  Among the rest the R-tree
+   again proposes pairs, and counting their common shingles decides.  Pairs already connected
+   are not looked at."""
 
 from __future__ import annotations
 
@@ -131,6 +133,43 @@ def spanning_links(points: np.ndarray, percent: int, overlap=None, other: np.nda
     return links
 
 
+def rare_groups(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """The rows of ``sets`` in groups that no pair of similar sets is divided by.
+
+    With all shingles in one order, the first that two similar sets share is among the first
+    n - least overlap + 1 of each.  The order is rarest first, so a passage that many sets
+    contain connects none of them."""
+    shingles = np.concatenate(sets)
+    mask = np.uint64((1 << len(shingles).bit_length()) - 1)
+    seen = np.bincount((shingles & mask).astype(np.int64))
+    rows, rare = [], []
+    for row, own in enumerate(sets):
+        count = seen[(own & mask).astype(np.int64)]
+        first = len(own) + percent * len(own) // -100 + 1
+        if np.count_nonzero(count == 1) < first:
+            some = np.lexsort((own, count))[:first]
+            some = own[some[count[some] > 1]]
+            rows.append(np.full(len(some), row))
+            rare.append(some)
+    if not rows:
+        return []
+    rows, rare = np.concatenate(rows), np.concatenate(rare)
+    order = np.argsort(rare, kind="stable")
+    rows, starts = rows[order], _bounds(rare[order])
+    label = np.arange(len(sets))
+    while True:
+        least = np.repeat(np.minimum.reduceat(label[rows], starts[:-1]), np.diff(starts))
+        new = label.copy()
+        np.minimum.at(new, label[rows], least)
+        np.minimum.at(new, rows, least)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    order = np.argsort(label, kind="stable")
+    return [g for g in np.split(order, _bounds(label[order])[1:-1]) if len(g) > 1]
+
+
 def _whole_groups(batches, key) -> Iterator[pa.Table]:
     """The sorted rows of a task in tables that hold whole groups."""
     waiting: list[pa.Table] = []
@@ -211,12 +250,14 @@ def _links(percent: int):
             for start, stop in zip(bounds, bounds[1:]):
                 some = table.slice(start, stop - start)
                 set_id, sets, tile = _values(some, "set_id"), _rows_of(some, "shingles", np.uint64), _values(some, "tile")
-                at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-                points = group_counts(np.concatenate(sets), at, FINE_GROUPS if len(sets) > LEAF else GROUPS)
-                links = spanning_links(points, percent, lambda i, j, sets=sets: len(np.intersect1d(sets[i], sets[j], assume_unique=True)), tile if tile[0] != tile[-1] or (tile != tile[0]).any() else None)
-                if links:
-                    a, b = np.array(links).T
-                    yield pa.RecordBatch.from_arrays([pa.array(set_id[a]), pa.array(set_id[b])], names=["a", "b"])
+                for group in rare_groups(sets, percent):
+                    own, side = [sets[i] for i in group], tile[group]
+                    at = np.concatenate([[0], np.cumsum([len(s) for s in own])])
+                    points = group_counts(np.concatenate(own), at, FINE_GROUPS if len(own) > LEAF else GROUPS)
+                    links = spanning_links(points, percent, lambda i, j, own=own: len(np.intersect1d(own[i], own[j], assume_unique=True)), side if (tile != tile[0]).any() else None)
+                    if links:
+                        a, b = group[np.array(links)].T
+                        yield pa.RecordBatch.from_arrays([pa.array(set_id[a]), pa.array(set_id[b])], names=["a", "b"])
 
     return run
 

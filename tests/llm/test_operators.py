@@ -201,3 +201,28 @@ def test_main_text():
     assert html_text.main_text(page) == f"A town\n{line} Yes & no.\nEnd."
     assert html_text.main_text("") == "" and html_text.main_text("plain &lt;text") == "plain <text"
     assert html_text.main_text("<script>if (a<b) '</p>'</script><p>" + line) == line
+
+
+def test_groups_by_rare_shingles_divide_no_similar_pair():
+    rng = np.random.default_rng(1)
+    for percent in (50, 80, 85, 100) * 10:
+        bases = [rng.choice(10**6, int(rng.integers(1, 60)), replace=False) for _ in range(5)]
+        sets = []
+        for _ in range(30):
+            kept = bases[rng.integers(5)]
+            kept = kept[rng.random(len(kept)) >= rng.choice([0, 0.05, 0.2])]
+            sets.append(np.unique(np.r_[kept, rng.choice(10**6, int(rng.integers(1, 5)))]).astype(np.uint64))
+        group = np.full(len(sets), -1)
+        for number, rows in enumerate(overlap_join.rare_groups(sets, percent)):
+            group[rows] = number
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                common = len(np.intersect1d(a, b))
+                if 100 * common >= percent * (len(a) + len(b) - common):
+                    assert group[i] == group[j] >= 0
+
+
+def test_a_passage_in_many_sets_puts_none_of_them_in_a_group():
+    shared = np.arange(50, dtype=np.uint64)
+    sets = [np.r_[shared, np.arange(1000 * i, 1000 * i + 900, dtype=np.uint64)] for i in range(1, 40)]
+    assert overlap_join.rare_groups(sets, 80) == []
