@@ -58,7 +58,8 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
         largest = math.ceil(STEP ** (at + 1))
         if at > level and n * 100 < STEP ** (level + 1) * percent:
             continue
-        differ = 2 * largest - 2 * least_overlap(largest, largest, percent)
+        # The most shingles that only one of two similar sets has, whether their sizes are equal or not.
+        differ = 2 * largest * (100 - percent) // (100 + percent)
         if differ < 1:
             continue
         parts = differ + 1 + SPARE_PARTS

@@ -60,6 +60,28 @@ def test_near_copies_match_all_pairs(docs, rows):
     same([tuple(r) for r in overlap_join.similar_documents(docs, words=4, percent=85).drop("text_key").collect()], want)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_short_texts_meet_copies_with_a_word_more(spark, percent):
+    rows, want = [], []
+    for n in range(4, 21):
+        words = [f"w{n}x{i}" for i in range(n + 1)]
+        rows += [(2 * n, " ".join(words[:n])), (2 * n + 1, " ".join(words))]
+        # All n - 3 shingles of the shorter text are among the n - 2 of the longer.
+        want += [(2 * n, 2 * n), (2 * n + 1, 2 * n + (100 * (n - 3) < percent * (n - 2)))]
+    found = overlap_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=percent)
+    same([(r.doc_id, r.component_id) for r in found.collect()], want)
+
+
+def test_similar_sets_share_a_part():
+    rng = np.random.default_rng(2)
+    for percent in (80, 85):
+        for a in range(1, 60):
+            for b in range(a, a * 100 // percent + 1):
+                every = rng.integers(0, 2**64, a + b - int(overlap_join.least_overlap(a, b, percent)), np.uint64)
+                parts = [overlap_join.part_hashes(np.sort(s), percent) for s in (every[:a], every[len(every) - b :])]
+                assert len(every) == a == b or len(np.intersect1d(*parts)), (percent, a, b)
+
+
 def test_repeated_text_matches_counting(docs, rows):
     length, counts = 150, collections.Counter()
     data = [(r[1] or "").encode() for r in rows]
