@@ -3,13 +3,17 @@
 A page is cut into blocks at block-level tags.  The first pass decides each block on its own:
 its length, its share of stop words and the share of its text inside links make it content,
 boilerplate or ambiguous.  The second pass gives ambiguous blocks, mostly short ones, the label
-of their nearest decided neighbours.  Elements that by name or class are never part of an
-article (menus, adverts, forms, scripts, comments, ...) are skipped with all they hold."""
+of their nearest decided neighbours.
+
+Names of elements and classes (menu, advert, form, comments, ...) are evidence too: text below
+them is left out, unless most of the page's running text stands there."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +33,10 @@ STOP_WORDS = frozenset(
     también todo una y ya che di e gli i non per sono da das dos em uma não os""".split()
 )
 
-SKIPPED = frozenset("aside button canvas datalist dialog embed fieldset footer form head header iframe input menu nav noscript object option script select style svg template textarea title".split())
+# What is never running text.
+SKIPPED = frozenset("button canvas datalist embed iframe input noscript object option script select style svg template textarea title".split())
+# Elements that mostly stand beside an article.
+ASIDE = frozenset("aside dialog fieldset footer form header menu nav".split())
 RAW = frozenset("iframe noembed noframes script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset(
@@ -40,7 +47,7 @@ BLOCK = frozenset(
 BESIDE = frozenset(
     """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
     cookies disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    promoted related reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    promoted related reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
 )
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -51,40 +58,58 @@ WORD = re.compile(r"[^\W\d_]+")
 LONG_WORDS = 12
 STOP_SHARE = 0.15
 LINK_SHARE = 0.5
+# Words of running text that make a story even where a name speaks against it.
+STORY_WORDS = 100
 
 
-def _beside(attributes: str) -> bool:
-    for found in NAMES.finditer(attributes):
-        if any(part in BESIDE for part in re.split(r"[^a-z]+", (found[1] or found[2] or found[3] or "").lower())):
-            return True
-    return bool(HIDDEN.search(attributes))
+class Block(NamedTuple):
+    text: str
+    links: float  # share of the text inside links
+    inside: bool  # in an article or main element
+    beside: int  # number of the innermost element whose name speaks against it, 0 for none
+    headline: bool  # a first or second heading; in a header it may be the article's
+    header: bool  # the name that speaks against it is that of a header
 
 
-def blocks(html: str) -> list[tuple[str, float, bool]]:
-    """A page's blocks outside skipped elements: text, share of it in links, whether inside an article."""
-    found: list[tuple[str, float, bool]] = []
-    parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool]] = []
-    skipped = links = articles = 0
+def _beside(name: str, attributes: str) -> set[str]:
+    """The names of an element that speak against its text."""
+    found = {name} & ASIDE
+    for names in NAMES.finditer(attributes):
+        found |= BESIDE.intersection(re.split(r"[^a-z]+", (names[1] or names[2] or names[3] or "").lower()))
+    return found | {"hidden"} if HIDDEN.search(attributes) else found
+
 
-    def close_block(inside: bool) -> None:
-        text = " ".join(unescape("".join(p for p, _ in parts)).split())
-        if text:
-            size = sum(len(p) for p, _ in parts)
-            found.append((text, sum(len(p) for p, link in parts if link) / size, inside))
+def blocks(html: str) -> list[Block]:
+    """A page's blocks."""
+    found: list[Block] = []
+    parts: list[tuple[str, bool, tuple[int, int, bool]]] = []
+    stack: list[tuple[str, bool]] = []
+    beside: list[tuple[int, int, bool]] = [(0, 0, False)]  # depth in the stack, number, whether a header
+    skipped = links = articles = headlines = numbers = 0
+
+    def close_block() -> None:
+        texts: dict[tuple[int, int, bool], list[tuple[str, bool]]] = {}
+        for part, link, element in parts:
+            texts.setdefault(element, []).append((part, link))
+        for element, own in texts.items():
+            text = " ".join(unescape("".join(p for p, _ in own)).split())
+            if text:
+                share = sum(len(p) for p, link in own if link) / sum(len(p) for p, _ in own)
+                found.append(Block(text, share, articles > 0, element[1], headlines > 0, element[2]))
         parts.clear()
 
     def count(name: str, skip: bool, by: int) -> None:
-        nonlocal skipped, links, articles
+        nonlocal skipped, links, articles, headlines
         skipped += by * skip
         links += by * (name == "a")
         articles += by * (name in ("article", "main"))
+        headlines += by * (name in ("h1", "h2"))
 
     at = 0
     while at < len(html):
         tag = TAG.search(html, at)
         if not skipped:
-            parts.append((html[at : tag.start() if tag else len(html)], links > 0))
+            parts.append((html[at : tag.start() if tag else len(html)], links > 0, beside[-1]))
         if not tag:
             break
         at = tag.end()
@@ -92,9 +117,12 @@ def blocks(html: str) -> list[tuple[str, float, bool]]:
         if not name:
             continue
         if name == "br" and not skipped:
-            parts.append((" ", False))
-        if name in BLOCK or name in SKIPPED:
-            close_block(articles > 0)
+            parts.append((" ", False, beside[-1]))
+        names = set() if tag[1] or name in VOID or name in ("html", "head", "body", "article", "main") else _beside(name, tag[3])
+        if articles:
+            names.discard("header")
+        if name in BLOCK or name in SKIPPED or name in ASIDE:
+            close_block()
         if tag[1]:
             if any(n == name for n, _ in stack):
                 while True:
@@ -102,16 +130,22 @@ def blocks(html: str) -> list[tuple[str, float, bool]]:
                     count(last, skip, -1)
                     if last == name:
                         break
+                while len(stack) < beside[-1][0]:
+                    beside.pop()
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID:
             if name in ("p", "li", "a", "option", "td", "tr", "dd", "dt") and stack and stack[-1][0] == name:
                 count(*stack.pop(), -1)
-            skip = name in SKIPPED and not (name == "header" and articles) or name not in ("html", "body", "article", "main") and _beside(tag[3])
-            stack.append((name, skip))
-            count(name, skip, 1)
-    close_block(articles > 0)
+                while len(stack) < beside[-1][0]:
+                    beside.pop()
+            stack.append((name, name in SKIPPED))
+            count(name, name in SKIPPED, 1)
+            if names:
+                numbers += 1
+                beside.append((len(stack), numbers, names == {"header"}))
+    close_block()
     return found
 
 
@@ -125,15 +159,37 @@ def _label(text: str, links: float) -> bool | None:
     return None
 
 
+def _not_beside(page: list[Block], labels: list[bool | None]) -> list[int]:
+    """The places of the blocks without those that names speak against.
+
+    A name is not believed where its element holds the only article and no story is left without
+    it.  Nor is it where the element has more running text than all that is left, if that is a
+    story or an article's only running text, or if nothing else is left."""
+    if not any(b.beside for b in page):
+        return list(range(len(page)))
+    words, articles, texts = Counter(), {b.beside for b in page if b.inside}, {b.beside for b in page if b.links <= LINK_SHARE}
+    for b, label in zip(page, labels):
+        words[b.beside] += len(b.text.split()) if label else 0
+    left, free = {0}, words[0]
+    for n in sorted(words.keys() - left, key=lambda n: (n not in articles, -words[n], n)):
+        alone = n in articles and not left & articles
+        most = words[n] > free and (words[n] >= STORY_WORDS or n in articles and not free or not left & texts)
+        if most or alone and free < STORY_WORDS:
+            left.add(n)
+            free += words[n]
+    titled = any(b.headline and b.beside in left for b in page)
+    return [i for i, b in enumerate(page) if b.beside in left or b.headline and b.header and not titled]
+
+
 def main_text(html: str) -> str:
     """The article of a page, a line for each block."""
     page = blocks(html)
-    if any(inside for _, _, inside in page):
-        page = [b for b in page if b[2]]
-    labels = [_label(text, links) for text, links, _ in page]
+    labels = [_label(b.text, b.links) for b in page]
+    left = _not_beside(page, labels)
+    page, labels = [page[i] for i in left], [labels[i] for i in left]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
-    for i, (text, _, inside) in enumerate(page):
+    for i, block in enumerate(page):
         while after < len(decided) and decided[after] < i:
             after += 1
         label = labels[i]
@@ -142,9 +198,9 @@ def main_text(html: str) -> str:
             least = min((abs(j - i) for j in near), default=0)
             # Equally near neighbours that disagree leave the block in; so does a page without decided blocks.
             label = any(labels[j] for j in near if abs(j - i) == least) if near else True
-            label = label or inside and not any(labels[j] is False for j in near)
+            label = label or block.inside and not any(labels[j] is False for j in near)
         if label:
-            kept.append(text)
+            kept.append(block.text)
     return "\n".join(kept)
 
 

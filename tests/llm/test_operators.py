@@ -225,6 +225,19 @@ def test_main_text():
     assert html_text.main_text("<script>if (a<b) '</p>'</script><p>" + line) == line
 
 
+def test_main_text_in_elements_with_names_of_what_stands_beside():
+    line = "This is the story of a town that was built in the hills and of those who lived in it."
+    story = "".join(f"<p>{line}</p>" for _ in range(8))
+    lines = "\n".join([line] * 8)
+    assert html_text.main_text(f"<body><form><h1>A town</h1>{story}</form><footer>{line}</footer>") == f"A town\n{lines}"
+    assert html_text.main_text(f"<div class='content has-sidebar'><article>{story}</article><div class=sidebar><p>{line}</div></div>") == lines
+    assert html_text.main_text(f"<div class=entry-header><h1>A town</h1></div><div>{story}</div>") == f"A town\n{lines}"
+    assert lines in html_text.main_text(f"<div>{story}</div><article><a href=/>Next</a><p>A teaser.</article>")
+    assert html_text.main_text(f"<p>{line} {line}</p><div class=has-sidebar><article><p>{line}</article></div>") == f"{line} {line}\n{line}"
+    assert html_text.main_text(f"<head><title>x</title><body><p>{line}") == line
+    assert html_text.main_text(f"<p>{line} <span class=ad>Buy</span><b>Yes</b>.") == f"{line} Yes."
+
+
 def test_groups_by_rare_shingles_divide_no_similar_pair():
     rng = np.random.default_rng(1)
     for percent in (50, 80, 85, 100) * 10:
