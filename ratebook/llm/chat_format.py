@@ -68,11 +68,15 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     return whole.select("conv_id", F.array_join(F.col("pieces.piece"), "").alias("formatted"), "examples")
 
 
-def training_examples(formatted: DataFrame) -> DataFrame:
-    """One row per example: ``conv_id``, ``turn``, ``context`` and ``target`` texts."""
-    rows = formatted.select("conv_id", "formatted", F.explode("examples").alias("e"))
+def training_examples(formatted: DataFrame, *others: str) -> DataFrame:
+    """One row per example: ``conv_id``, ``turn``, ``context`` and ``target`` texts.
+
+    With names of ``others``, these columns stay too, and a conversation without examples has
+    one row with null for ``turn`` and the texts."""
+    explode = F.explode_outer if others else F.explode
+    rows = formatted.select("conv_id", "formatted", *others, explode("examples").alias("e"))
     context, text = F.col("e.context_chars").cast("int"), F.col("formatted")
-    return rows.select("conv_id", F.col("e.turn").alias("turn"), text.substr(F.lit(1), context).alias("context"), text.substr(context + 1, F.col("e.target_chars")).alias("target"))
+    return rows.select("conv_id", *others, F.col("e.turn").alias("turn"), text.substr(F.lit(1), context).alias("context"), text.substr(context + 1, F.col("e.target_chars")).alias("target"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -81,18 +81,30 @@ def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations and report what reads back from the formatted text: the turns, and
-    the text that is trained on."""
+    """Format conversations, make their training examples and report what reads back: the turns
+    from the formatted text, and the text that is trained on from the examples' targets."""
     formatted = chat_format.format_conversations(turns).withColumn("turns", chat_format.read_turns(F.col("formatted")))
-    trained = F.array_join(F.transform("examples", lambda e: F.get(F.col("turns"), e["turn"])["text"]), "")
     every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return formatted.select(
+    whole = formatted.select(
         "conv_id",
+        "formatted",
+        "examples",
         F.size("turns").cast("long").alias("n_turns"),
         digest(every).alias("turns_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    examples = chat_format.training_examples(whole, "n_turns", "turns_sha256", "formatted_chars")
+    target = F.struct("turn", chat_format.unescaped(F.col("target")).alias("text"))
+    of_whole = [F.first(c).alias(c) for c in ("n_turns", "turns_sha256", "formatted_chars")]
+    joined = examples.groupBy("conv_id").agg(F.array_sort(F.collect_list(target)).alias("targets"), *of_whole)
+    trained = F.array_join("targets.text", "")
+    return joined.select(
+        "conv_id",
+        "n_turns",
+        "turns_sha256",
         F.length(trained).cast("long").alias("loss_chars"),
         digest(trained).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
 
 

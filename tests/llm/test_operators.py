@@ -2,6 +2,7 @@
 and known answers.  Odd rows: null ids and texts, empty, repeated and very long texts."""
 
 import collections
+import hashlib
 import os
 import random
 import re
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, repeated_text, suffix_sort, token_files, toxicity, tree_encoding
+from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, queries, repeated_text, suffix_sort, token_files, toxicity, tree_encoding
 from ratebook.llm.piece_encoding import load_tokenizer
 
 WORDS = "the and of a to river stone light window garden winter paper silver morning letter quiet".split()
@@ -173,6 +174,22 @@ def test_conversations_read_back(spark):
     assert examples[2].context.startswith(examples[1].context + "b<|im_end|>\n")
 
 
+def test_trained_text_comes_from_the_masks(spark, monkeypatch):
+    # Made-up turns, one of them with the template's marks.
+    said = [(1, 0, "user", "Hi"), (1, 1, "assistant", "a<|im_end|>é"), (1, 2, "user", "So?"), (1, 3, "assistant", "Yes"), (2, 0, "user", "Hi"), (None, 0, "assistant", "No")]
+    turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
+
+    def trained():
+        return {r.conv_id: (r.n_turns, r.loss_chars, r.loss_sha256) for r in queries.conversation_digests(turns).collect()}
+
+    want = {1: (4, "a<|im_end|>éYes"), 2: (1, ""), None: (1, "No")}
+    assert trained() == {k: (n, len(t), hashlib.sha256(t.encode()).hexdigest()) for k, (n, t) in want.items()}
+    right = chat_format.format_conversations
+    late = F.transform("examples", lambda e: e.withField("context_chars", e["context_chars"] + 1))
+    monkeypatch.setattr(chat_format, "format_conversations", lambda t: right(t).withColumn("examples", late))
+    assert trained()[None][2] == hashlib.sha256(b"o<").hexdigest()
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     # Made-up insults.
