@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.sampling import bounded_sample
+from ratebook.llm.sampling import sampled_texts
 from ratebook.llm.text_columns import column, text_bytes, with_text_results
 from ratebook.llm.word_hashes import LOWER, span_hashes, word_spans
 
@@ -157,7 +157,7 @@ def fit_quality(docs: DataFrame, text_column: str = "text", most_texts: int = 60
         rows = np.concatenate([shape_features(t.slice(i, SLICE_TEXTS)) for i in range(0, len(t), SLICE_TEXTS)]).astype(np.float32)
         return [pa.array(votes(t)), pa.array([r.tobytes() for r in rows], pa.binary())]
 
-    sample = with_text_results(bounded_sample(texts, ["text"], most_texts), "text", "pattern long, features binary", lambda: features, keep_text=False).toArrow()
+    sample = with_text_results(sampled_texts(docs, text_column, most_texts), "text", "pattern long, features binary", lambda: features, keep_text=False).toArrow()
     x = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, BUCKETS)
     y = good[np.searchsorted(patterns, sample["pattern"].to_numpy())]
     balance = np.where(y > 0.5, 0.5 / max(y.mean(), 0.02), 0.5 / max(1 - y.mean(), 0.02))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.sampling import bounded_sample
+from ratebook.llm.sampling import sampled_texts
 from ratebook.llm.text_columns import column, text_bytes, with_text_results
 from ratebook.llm.word_hashes import LOWER, span_hashes, word_spans
 
@@ -115,7 +115,7 @@ def _text_buckets(docs: DataFrame) -> list[np.ndarray]:
 
 def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, text_column: str = "text", most_toxic: int = 3000, most_unlabelled: int = 9000) -> PositiveUnlabelledModel:
     """Train on at most about ``most_toxic`` toxic and ``most_unlabelled`` other texts (twice as many for odd hashes)."""
-    some = [bounded_sample(df.select(column(text_column).alias("text")), ["text"], n) for df, n in ((toxic, most_toxic), (unlabelled, most_unlabelled))]
+    some = [sampled_texts(df, text_column, n) for df, n in ((toxic, most_toxic), (unlabelled, most_unlabelled))]
     return fit(*map(_text_buckets, some), prior=prior)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, queries, repeated_text, suffix_sort, token_files, toxicity, tree_encoding
+from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, queries, repeated_text, sampling, suffix_sort, token_files, toxicity, tree_encoding
 from ratebook.llm.piece_encoding import load_tokenizer
 
 WORDS = "the and of a to river stone light window garden winter paper silver morning letter quiet".split()
@@ -204,6 +204,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.with_toxicity(docs, nothing).where("toxicity >= 0.5").count() == 0
 
 
+def test_copies_enter_a_sample_in_proportion(spark):
+    for copied in "abcdefgh":
+        docs = spark.range(4000).selectExpr("id as doc_id", f"if(id % 2 = 0, '{copied}', concat('text ', id)) as text")
+        texts = [r.text for r in sampling.sampled_texts(docs, "text", 1000).collect()]
+        assert 800 < len(texts) < 1200 and 0.4 < texts.count(copied) / len(texts) < 0.6
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     rng = random.Random(4)
     noise = [lambda t: " | ".join(t.split()), lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", "%%% "), lambda t: " ".join(f"{w} {w} {w} {w}" for w in t.split())]
