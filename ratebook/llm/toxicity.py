@@ -1,6 +1,7 @@
 """Toxicity scores from confirmed toxic examples and unlabelled text only.
 
-A linear numpy classifier over words and their beginnings is trained by non-negative
+A linear numpy classifier over words and their beginnings, and over all short strings of text
+without spaces between words, is trained by non-negative
 positive-unlabelled learning: the risk on clean text is the risk on all unlabelled text less
 what the toxic share in it (the class prior) contributes, and that estimate is kept from
 going below zero, which would be over-fitting."""
@@ -20,23 +21,46 @@ from ratebook.llm.word_hashes import LOWER, span_hashes, word_spans
 
 # Bytes of a word that make a feature; the last takes words of any usual length whole.
 PREFIXES = (5, 7, 10, 64)
+# Bytes of the strings taken at every character of a run of letters that may hold several words:
+# two and four characters of Chinese, Japanese or Thai.
+STRINGS = (6, 12)
+# Longer runs than this are no usual word.
+LONG_RUN = 32
 BUCKET_BITS = 20
 # Lower-case ASCII letters and everything beyond ASCII.
 LETTER = np.array([97 <= b < 123 or b >= 128 for b in range(256)])
 
 
+def _places_in_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every character's place in runs that may hold several words, and the number of its run.
+
+    These are long runs and those with two characters of three bytes or more."""
+    wide = np.concatenate([[0], np.cumsum(data >= 0xE0)])
+    runs = np.flatnonzero((ends - starts > LONG_RUN) | (wide[ends] - wide[starts] > 1))
+    sizes = (ends - starts)[runs]
+    run = np.repeat(runs, sizes)
+    at = np.arange(len(run)) + np.repeat(starts[runs] - np.cumsum(sizes) + sizes, sizes)
+    first = data[at] & 0xC0 != 0x80
+    return at[first], run[first]
+
+
 def word_buckets(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, bucket) pairs of all words and word beginnings; ``wanted`` marks the
-    buckets to report."""
+    """The distinct (text, bucket) pairs of all words, word beginnings and strings inside runs of
+    several words; ``wanted`` marks the buckets to report."""
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, LETTER)
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
+    spans = [(text_of, starts, np.minimum(ends, starts + size)) for size in PREFIXES]
+    at, run = _places_in_runs(data, starts, ends)
+    for size in STRINGS if len(at) else ():
+        whole = at + size <= ends[run]
+        spans.append((text_of[run[whole]], at[whole], at[whole] + size))
     found = []
-    for size in PREFIXES:
-        buckets = (span_hashes(data, starts, np.minimum(ends, starts + size)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    for owner, first_byte, end in spans:
+        buckets = (span_hashes(data, first_byte, end) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
         keep = slice(None) if wanted is None else wanted[buckets]
-        found.append((text_of[keep] << BUCKET_BITS) | buckets[keep])
+        found.append((owner[keep] << BUCKET_BITS) | buckets[keep])
     pairs = np.unique(np.concatenate(found))
     return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
 

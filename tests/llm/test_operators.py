@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.with_toxicity(docs, nothing).where("toxicity >= 0.5").count() == 0
 
 
+@pytest.mark.parametrize("letters, telling", [([chr(c) for c in range(0x4E00, 0x4F00)], "毒舌"), (list("abcdefghijklmnopqrstuvwxyz"), "nastyword")])
+def test_toxicity_inside_text_without_spaces(letters, telling):
+    # Made-up text: random characters, with a telling word far from the beginning.
+    rng = random.Random(4)
+
+    def texts(n, word):
+        return pa.array(["".join(rng.choices(letters, k=90)) + word + "".join(rng.choices(letters, k=20)) for _ in range(n)])
+
+    def buckets(some):
+        text, bucket = toxicity.word_buckets(some)
+        return np.split(bucket, np.searchsorted(text, np.arange(1, len(some))))
+
+    toxic = buckets(texts(200, telling))
+    model = toxicity.fit(toxic, toxic[:100] + buckets(texts(900, "")), 0.1)
+    assert model.score(texts(50, telling)).min() > model.score(texts(50, "")).max()
+
+
 def test_copies_enter_a_sample_in_proportion(spark):
     for copied in "abcdefgh":
         docs = spark.range(4000).selectExpr("id as doc_id", f"if(id % 2 = 0, '{copied}', concat('text ', id)) as text")
