@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.text_columns import column, text_bytes, with_text_results
+from ratebook.llm.text_columns import column, named_again, numbered, text_bytes, with_text_results
 from ratebook.llm.word_hashes import LOWER, span_hashes, window_hashes, word_spans
 
 # ASCII letters and digits and everything beyond ASCII.
@@ -159,12 +159,13 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, remove: str =
     """``docs`` without the benchmark's passages: ``remove`` is "spans" or "documents".
 
     The columns stay as they are, and a text without a passage does too."""
-    found = find_benchmark_passages(docs, items, text_column, **options)
+    name = f"c{docs.columns.index(text_column)}"
+    found = find_benchmark_passages(numbered(docs), items, name, **options)
     runs = F.col("leak_runs")
     if remove == "documents":
         found = found.where(F.size(runs) == 0)
     elif remove == "spans":
-        text = column(text_column)
+        text = F.col(name)
 
         def between(i: Column) -> Column:
             begin = F.when(i > 0, F.get(runs, i - 1)["end"]).otherwise(0)
@@ -172,7 +173,7 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, remove: str =
             return text.substr(begin + 1, end - begin)
 
         rest = F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), between), "")
-        found = found.withColumn(text_column, F.when(F.size(runs) > 0, rest).otherwise(text))
+        found = found.withColumn(name, F.when(F.size(runs) > 0, rest).otherwise(text))
     else:
         raise ValueError("remove must be 'spans' or 'documents'")
-    return found.select(*[column(c) for c in docs.columns])
+    return named_again(found, docs)

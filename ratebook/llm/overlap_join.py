@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratebook.llm.components import connected_components
 from ratebook.llm.shingles import set_hashes, shingle_sets
 from ratebook.llm.storage import rows_with_keys, stored
-from ratebook.llm.text_columns import column, with_text_results
+from ratebook.llm.text_columns import column, named_again, numbered, with_text_results
 from ratebook.llm.word_hashes import mixed
 
 GROUPS = 64
@@ -328,6 +328,7 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     row's id and text go.  Rows without an id stay unless they copy a row that has one."""
     groups = similar_documents(docs, id_column, text_column, words, percent)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key")).distinct()
-    keyed = docs.withColumn("own_text_key", F.xxhash64(F.coalesce(column(text_column).cast("string"), F.lit(""))))
-    kept = keyed.join(first, column(id_column).eqNullSafe(F.col("first_id")) & (F.col("own_text_key") == F.col("first_key")), "left_semi")
-    return kept.dropDuplicates([id_column, "own_text_key"]).select(*[column(c) for c in docs.columns])
+    doc_id, text = (f"c{docs.columns.index(c)}" for c in (id_column, text_column))
+    keyed = numbered(docs).withColumn("own_key", F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))))
+    kept = keyed.join(first, F.col(doc_id).eqNullSafe(F.col("first_id")) & (F.col("own_key") == F.col("first_key")), "left_semi")
+    return named_again(kept.dropDuplicates([doc_id, "own_key"]), docs)

@@ -7,6 +7,7 @@ place, and a corpus repeats most of its pieces."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -28,8 +29,11 @@ PRINTABLE = _table("".join(map(chr, range(0x21, 0x7F))))
 LETTER = _table("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 CLOSING = _table('.,;:!?)"')
 
-# Pieces that a worker remembers; beyond that it starts over.
-MOST_PIECES = 1_000_000
+# White space that only Unicode knows; pieces with it are encoded one by one.
+WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
+
+# Pieces that a worker remembers, the first it meets; frequent ones are among them.
+MOST_PIECES = 150_000
 # Texts that mark the end of a piece, if the tokenizer gives them one id of their own.
 SEPARATORS = ("\n", " \x01 ")
 
@@ -66,7 +70,9 @@ class PieceEncoder:
             if len(piece_starts(data, np.array([0, len(data)]))) > 2:
                 raise ValueError(f"the special token {token.content!r} would be cut into pieces")
         self.separator, self.separator_id = next(((s, i) for s in SEPARATORS if (i := self._own_id(s)) is not None), (None, None))
-        self._forget()
+        self.pieces = pa.array([], pa.binary())
+        self.ids = np.zeros(0, np.int32)
+        self.starts = np.zeros(1, np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -80,16 +86,18 @@ class PieceEncoder:
         expected = [x for ids in alone for x in [*ids, *mark]][:-1]
         return mark[0] if joined == expected and not any(mark[0] in ids for ids in alone) else None
 
-    def _forget(self) -> None:
-        self.pieces = pa.array([], pa.binary())
-        self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(1, np.int64)
+    @staticmethod
+    def _stands_alone(piece: str, mark: str) -> bool:
+        """Whether a piece may encode otherwise between separators."""
+        if not piece or mark in piece or len(piece) > 256 or piece[-1] <= " " or (piece[0] <= " " and piece[1] <= " "):
+            return True
+        return not piece.isascii() and WIDE_SPACE.search(piece) is not None
 
     def _encode_new(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces, one after the other, and how many each has."""
         texts = [p.decode() for p in pieces.to_pylist()]
         mark = (self.separator or " ").strip(" ")
-        alone = [i for i, t in enumerate(texts) if not t or mark in t or len(t) > 256 or t[-1] <= " " or (t[0] <= " " and t[1] <= " ")] if self.separator else range(len(texts))
+        alone = [i for i, t in enumerate(texts) if self._stands_alone(t, mark)] if self.separator else range(len(texts))
         found: dict[int, list[int]] = {}
         short = [i for i in alone if not self.encode_long or len(texts[i]) <= self.long_bytes]
         for i, e in zip(short, self.tokenizer.encode_batch_fast([texts[i] for i in short], add_special_tokens=False), strict=True):
@@ -126,21 +134,21 @@ class PieceEncoder:
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = pieces.dictionary_encode()
-        if len(self.pieces) > MOST_PIECES:
-            self._forget()
         known = pc.index_in(coded.dictionary, value_set=self.pieces)
         new = coded.dictionary.filter(known.is_null())
         at = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
         at[at < 0] = len(self.pieces) + np.arange(len(new))
+        known_ids, known_starts = self.ids, self.starts
         if len(new):
             ids, counts = self._encode_new(new)
-            self.pieces = pa.concat_arrays([self.pieces, new])
-            self.ids = np.concatenate([self.ids, ids])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+            known_ids = np.concatenate([known_ids, ids])
+            known_starts = np.concatenate([known_starts, known_starts[-1] + np.cumsum(counts)])
+            if len(self.pieces) + len(new) <= MOST_PIECES:
+                self.pieces, self.ids, self.starts = pa.concat_arrays([self.pieces, new]), known_ids, known_starts
         piece = at[coded.indices.to_numpy()]
-        counts = self.starts[piece + 1] - self.starts[piece]
+        counts = known_starts[piece + 1] - known_starts[piece]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        return self.ids[spans(self.starts[piece], counts)], ends[np.searchsorted(starts, offsets)]
+        return known_ids[spans(known_starts[piece], counts)], ends[np.searchsorted(starts, offsets)]
 
 
 def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

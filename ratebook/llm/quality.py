@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.sampling import sampled_texts
-from ratebook.llm.text_columns import column, text_bytes, with_text_results
+from ratebook.llm.text_columns import column, named_again, numbered, text_bytes, with_text_results
 from ratebook.llm.word_hashes import LOWER, span_hashes, word_spans
 
 NOT_SPACE = np.array([b > 32 for b in range(256)])
@@ -181,5 +181,5 @@ def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text"
 
 def good_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text the scorer, trained on them, finds good; columns stay."""
-    scored = with_quality(docs, fit_quality(docs, text_column), text_column)
-    return scored.where(F.col("quality_score") >= 0.5).select(*[column(c) for c in docs.columns])
+    scored = with_quality(numbered(docs), fit_quality(docs, text_column), f"c{docs.columns.index(text_column)}")
+    return named_again(scored.where(F.col("quality_score") >= 0.5), docs)

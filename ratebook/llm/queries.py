@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import chat_format, decontamination, hamming_search, html_text, overlap_join, quality, repeated_text, token_files, toxicity, tree_encoding
+from ratebook.llm import chat_format, decontamination, hamming_search, html_text, lexical_search, overlap_join, personal_data, quality, repeated_text, token_files, toxicity, tree_encoding
 from ratebook.llm.storage import new_folder
 
 # Appended to every document of the token files.
@@ -156,3 +156,23 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
     cut = repeated_text.without_repeated_text(table(spark, path, "documents").select("doc_id", "text"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest(F.col("kept")).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, path: str) -> DataFrame:
+    """The personal data in every document: counts of the plain kinds, a digest of their places, and all spans."""
+    found = personal_data.find_personal_data(table(spark, path, "documents").select("doc_id", "text"), keep_text=False)
+
+    def of_kind(kind: str) -> F.Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("personal", lambda s: s["kind"].isin(*personal_data.PLAIN_KINDS))
+    counts = [of_kind(kind) for kind in personal_data.PLAIN_KINDS]
+    return found.select("doc_id", *counts, digest(listed(plain)).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+
+
+def documents_for_items(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical_search.best_documents(table(spark, path, "documents"), table(spark, path, "benchmark"))

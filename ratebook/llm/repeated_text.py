@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.storage import rows_with_keys, stored
 from ratebook.llm.suffix_sort import suffix_array
-from ratebook.llm.text_columns import column, text_bytes, with_text_results
+from ratebook.llm.text_columns import column, row_slices, text_bytes, with_text_results
 from ratebook.llm.word_hashes import mixed, prefix_sums
 
 GRAM = 16
@@ -222,23 +222,30 @@ def without_repeated_text(docs: DataFrame, text_column: str = "text", length: in
     kinds = [f for f in joined.schema if f.name.startswith("c")]
     names = [f.name for f in kinds] + ["kept", "n_bytes", "n_removed", "n_spans"]
 
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = text_bytes(batch.column("text"))
+        runs = batch.column("runs")
+        at = np.asarray(runs.offsets).astype(np.int64)
+        text = np.repeat(np.arange(len(runs)), np.diff(at))
+        lo, hi = (np.asarray(runs.values.field(f))[at[0] : at[-1]].astype(np.int64) + offsets[text] for f in ("lo", "hi"))
+        change = np.zeros(len(data) + 1, np.int32)
+        np.add.at(change, lo, 1)
+        np.add.at(change, hi + length, -1)
+        gone = np.cumsum(change, dtype=np.int32)[: len(data)] > 0
+        first = gone.copy()
+        first[1:] &= ~gone[:-1]
+        edge = offsets[:-1][np.diff(offsets) > 0]
+        first[edge] = gone[edge]
+        removed, spans = (np.searchsorted(np.flatnonzero(x), offsets) for x in (gone, first))
+        ends = (offsets - removed).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+        columns = [batch.column(f.name) for f in kinds]
+        return pa.RecordBatch.from_arrays([*columns, kept, *(pa.array(np.diff(x)) for x in (offsets, removed, spans))], names=names)
+
     def run(batches):
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            runs = batch.column("runs")
-            at = np.asarray(runs.offsets).astype(np.int64)
-            text = np.repeat(np.arange(len(runs)), np.diff(at))
-            lo, hi = (np.asarray(runs.values.field(f))[at[0] : at[-1]].astype(np.int64) + offsets[text] for f in ("lo", "hi"))
-            depth = np.bincount(lo, minlength=len(data) + 1) - np.bincount(hi + length, minlength=len(data) + 1)
-            gone = np.cumsum(depth)[: len(data)] > 0
-            first = gone & ~np.r_[False, gone[:-1]][: len(data)]
-            edge = offsets[:-1][np.diff(offsets) > 0]
-            first[edge] = gone[edge]
-            removed, spans = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, first))
-            ends = (offsets - removed).astype(np.int32)
-            kept = pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
-            columns = [batch.column(f.name) for f in kinds]
-            yield pa.RecordBatch.from_arrays([*columns, kept, *(pa.array(np.diff(x)) for x in (offsets, removed, spans))], names=names)
+            for start, stop in row_slices(batch.column("text")):
+                yield cut(batch.slice(start, stop - start))
 
     schema = type(joined.schema)([*kinds]).add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return joined.mapInArrow(run, schema).select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(keep)], *names[len(kinds) :])

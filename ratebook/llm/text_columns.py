@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Bytes of text that one call of a function gets, unless a single text is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def column(name: str) -> Column:
@@ -19,6 +19,16 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns named c0, c1, ..., so that results beside them cannot clash."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+
+
+def named_again(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows made of ``numbered(docs)``, under their own names."""
+    return rows.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, one after the other, and where each begins (with the end)."""
     if not len(texts):
@@ -30,7 +40,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def row_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of about SLICE_BYTES."""
     _, at = text_bytes(texts)
     start = 0
@@ -63,7 +73,7 @@ def with_text_results(
         apply = function()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
-            for start, stop in _slices(texts):
+            for start, stop in row_slices(texts):
                 kept = [batch.column(i).slice(start, stop - start) for i in range(len(fields))]
                 yield pa.RecordBatch.from_arrays(kept + apply(texts.slice(start, stop - start)), names=labels)
 

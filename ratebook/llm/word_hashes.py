@@ -9,17 +9,27 @@ LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+# Powers that a worker keeps; longer texts get tables of their own.
+KEPT_POWERS = 1 << 21
+_kept: list[np.ndarray] = []
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    found = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full(n, base, np.uint64)
+        steps[:1] = 1
+        found.append(np.cumprod(steps))
+    return found
 
 
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash's base and of its inverse."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps)
-    return _powers[0][:n], _powers[1][:n]
+    if n > KEPT_POWERS:
+        return tuple(_powers(n))
+    if not _kept or len(_kept[0]) < n:
+        _kept[:] = _powers(min(2 * n, KEPT_POWERS))
+    return _kept[0][:n], _kept[1][:n]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -134,7 +134,8 @@ def test_benchmark_passages_match_scanning(spark, docs, rows):
         got = found.select("doc_id", "n_words", decontamination.hit_words(F.col("leak_runs")), "leak_items").collect()
         same([tuple(r) for r in got], want)
     clean = decontamination.without_benchmark_passages(docs, table)
-    assert clean.columns == docs.columns and clean.count() == len(rows)
+    assert clean.columns == docs.columns
+    same([(r.doc_id, r.N_WORDS) for r in clean.collect()], [(r[0], r[2]) for r in rows])
     assert not decontamination.find_benchmark_passages(clean, table).where(F.array_contains("leak_items", "1")).count()
 
 
@@ -237,6 +238,14 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     kept = {r.doc_id for r in quality.good_documents(docs).collect()}
     assert np.mean([(i in kept) == (i % 6 != 0) for i, _ in texts]) > 0.97
     assert quality.good_documents(docs.limit(0)).count() == 0
+    clash = docs.withColumn("quality_score", F.lit("own"))
+    assert {r.quality_score for r in quality.good_documents(clash).collect()} == {"own"}
+
+
+def test_one_of_each_group_keeps_columns(docs, rows):
+    left = overlap_join.one_of_each_group(docs.withColumn("own_key", F.lit("own"))).collect()
+    assert {r.own_key for r in left} == {"own"} and len(left) < len(rows)
+    assert {(r.doc_id, r.N_WORDS) for r in left} <= {(r[0], r[2]) for r in rows}
 
 
 def test_nearest_vectors_against_all_distances(spark):
