@@ -232,6 +232,24 @@ def rate_change_by_policy(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     )
 
 
+def rate_dislocation(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    """Policy terms per state in bands of 5 % of the change that the proposed premiums bring.
+
+    Bands are worked out in whole cents, so a change of exactly 5 % begins a band.  Terms without
+    a current premium have no change and are left out."""
+    terms = rate_change_by_policy(book, eval_date).filter(F.col("current_total") > 0)
+    cents = terms.withColumns({c: (F.col(f"{c}_total") * 100).cast("long") for c in ("current", "proposed")})
+    twentieths = cents.withColumn("steps", 20 * (F.col("proposed") - F.col("current")))
+    band = F.expr("5 * ((steps - pmod(steps, current)) div current)").cast("int")
+    return twentieths.groupBy("st_abb", band.alias("band_pct")).agg(
+        F.count(F.lit(1)).alias("policies"),
+        F.sum("current_total").cast("decimal(22,2)").alias("current_total"),
+        F.sum("proposed_total").cast("decimal(22,2)").alias("proposed_total"),
+        F.min("change").alias("min_change"),
+        F.max("change").alias("max_change"),
+    )
+
+
 def rate_change_by_state_coverage(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     """Per state and coverage, the second rater's indicated premium change."""
     totals = _totals(_priced(book, eval_date), ["st_abb", "coverage_cd"], "rows")

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook import DEFAULT_EVAL_DATE
-from ratebook.plans import book, codes, factors, inforce, jobs, quality, situations
+from ratebook.plans import book, codes, factors, inforce, jobs, movement, quality, situations
 from ratebook.session import output_root
 from ratebook.sources.tables import load_book
 
@@ -264,3 +264,21 @@ def system_vs_rater_premium(spark: SparkSession, path: str, states=None, eval_da
 
 def rate_change_by_filing(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     return book.rate_change_by_filing(load_book(spark, path), eval_date)
+
+
+def rate_dislocation(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    return book.rate_dislocation(load_book(spark, path), eval_date)
+
+
+def inforce_book_changes(
+    spark: SparkSession, path: str, states=None, old_date=movement.PREVIOUS_EVAL_DATE, new_date=DEFAULT_EVAL_DATE
+) -> DataFrame:
+    return movement.inforce_book_changes(load_book(spark, path), states, old_date, new_date)
+
+
+def premium_transactions(spark: SparkSession, path: str) -> DataFrame:
+    return movement.premium_transactions(load_book(spark, path))
+
+
+def continuous_tenure(spark: SparkSession, path: str) -> DataFrame:
+    return movement.continuous_tenure(load_book(spark, path))
