@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook import DEFAULT_EVAL_DATE
@@ -205,7 +205,7 @@ def _totals(df: DataFrame, by: list[str], count_name: str) -> DataFrame:
 def filed_change_in_effect(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
     """Per state, the latest filed rate change effective on or before the date."""
     rf = book.rate_filings.filter(F.col("effective_date") <= as_date(eval_date))
-    latest = rf.groupBy("st_abb").agg(F.max(F.struct("effective_date", "filed_change")).alias("_f"))
+    latest = rf.groupBy("st_abb").agg(F.max(F.struct("effective_date", "filing_id", "filed_change")).alias("_f"))
     return latest.select("st_abb", F.col("_f.filed_change").alias("filed_change"))
 
 
@@ -345,3 +345,107 @@ def rate_change_by_filing(book: Book, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
         (_change() - F.col("filed_change").cast("double")).alias("difference"),
         "rows",
     )
+
+
+def premiums_of_book(book: Book, states: Sequence[str] | None = None, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    """The in-force vehicles beside the second rater's premium rows, with what has no partner on
+    either side: ``in_book`` marks vehicles in force, ``has_premium`` premium rows."""
+    vehicles = (
+        inforce.inforce_vehicle_versions(book, states, eval_date)
+        .select(F.col("risk_state").alias("st_abb"), "pol_sql_key", "unit")
+        .distinct()
+        .withColumn("in_book", F.lit(True))
+    )
+    rp = book.rater_premiums
+    premiums = rp.filter((rp.eval_date == as_date(eval_date)) & rp.st_abb.isin(inforce._states(states))).select(
+        "st_abb", "pol_sql_key", keys.int_or_zero("unit").alias("unit"), "coverage_cd", "current_prem", "proposed_prem",
+        F.lit(True).alias("has_premium"),
+    )
+    flags = {c: F.coalesce(c, F.lit(False)) for c in ("in_book", "has_premium")}
+    return vehicles.join(premiums, ["st_abb", "pol_sql_key", "unit"], "full").withColumns(flags)
+
+
+def _complete() -> F.Column:
+    return F.col("in_book") & F.col("current_prem").isNotNull() & F.col("proposed_prem").isNotNull()
+
+
+def priced_change(matched: DataFrame, by: list[str]) -> DataFrame:
+    """Premium totals and change of the book's vehicles, from rows with both premiums."""
+    return _totals(matched.filter(_complete()), by, "rows").withColumn("change", _change())
+
+
+def unrated_vehicles(matched: DataFrame) -> DataFrame:
+    """In-force vehicles without any row that has both premiums, and how many rows they do have."""
+    per_vehicle = matched.filter("in_book").groupBy("st_abb", "pol_sql_key", "unit").agg(
+        F.count_if("has_premium").alias("premium_rows"), F.max(_complete()).alias("rated")
+    )
+    return per_vehicle.filter(~F.col("rated")).drop("rated")
+
+
+def premium_impact(book: Book, matched: DataFrame, eval_date=DEFAULT_EVAL_DATE) -> DataFrame:
+    """Per state: the book's vehicles, how many are rated, their totals, and the indicated change
+    against the filed one; ``outside_rows`` counts premium rows of vehicles not in force."""
+    per_vehicle = matched.groupBy("st_abb", "pol_sql_key", "unit").agg(
+        F.max("in_book").alias("in_book"),
+        F.max(_complete()).alias("rated"),
+        F.sum(F.when(_complete(), F.col("current_prem"))).alias("current"),
+        F.sum(F.when(_complete(), F.col("proposed_prem"))).alias("proposed"),
+        F.count_if(F.col("has_premium") & ~F.col("in_book")).alias("outside"),
+    )
+    money = "decimal(22,2)"
+    per_state = per_vehicle.groupBy("st_abb").agg(
+        F.count_if("in_book").alias("vehicles"),
+        F.count_if("rated").alias("rated_vehicles"),
+        F.coalesce(F.sum("current"), F.lit(0)).cast(money).alias("current_total"),
+        F.coalesce(F.sum("proposed"), F.lit(0)).cast(money).alias("proposed_total"),
+        F.sum("outside").alias("outside_rows"),
+    )
+    out = per_state.join(filed_change_in_effect(book, eval_date), "st_abb", "left").withColumn("indicated_change", _change())
+    return out.select(
+        "st_abb",
+        "vehicles",
+        "rated_vehicles",
+        "current_total",
+        "proposed_total",
+        "indicated_change",
+        "filed_change",
+        (F.col("indicated_change") - F.col("filed_change").cast("double")).alias("difference"),
+        "outside_rows",
+    )
+
+
+def furthest_from_filed_change(
+    book: Book, eval_date=DEFAULT_EVAL_DATE, vehicles: int = 25, tolerance: float = 0.001
+) -> DataFrame:
+    """Of every state that misses its filed change by more than ``tolerance``, the ``vehicles``
+    whose premiums do most to cause it, as numbered review cases.
+
+    A vehicle's ``gap`` is its proposed premium less what the filed change makes of its current
+    one.  Only gaps in the direction of the state's difference explain it."""
+    check = rate_change_check(book, eval_date).filter(F.abs("difference") > tolerance)
+    missed = check.select("st_abb", "filed_change", F.signum("difference").alias("direction"))
+    sums = (
+        _priced(book, eval_date)
+        .groupBy("st_abb", "pol_sql_key", keys.int_or_zero("unit").cast("bigint").alias("unit"))
+        .agg(F.sum("current_prem").alias("current"), F.sum("proposed_prem").alias("proposed"))
+    )
+    gap = (F.col("proposed") - F.col("current") * (1 + F.col("filed_change"))).cast("decimal(28,6)")
+    moved = sums.join(missed, "st_abb").withColumn("gap", gap).filter(F.signum("gap") == F.col("direction"))
+    furthest = [F.abs("gap").desc(), "pol_sql_key", "unit"]
+    place = F.row_number().over(Window.partitionBy("st_abb").orderBy(*furthest))
+    chosen = moved.withColumn("place", place).filter(F.col("place") <= vehicles)
+    types = (
+        inforce.vehicle_pairs(book, None, eval_date, vehicle_columns=["vehicle_type"])
+        .groupBy("pol_sql_key", "unit")
+        .agg(F.max("vehicle_type").alias("veh_type"))
+    )
+    # A few cases for each state: numbering them in one task is no burden.
+    return chosen.join(types, ["pol_sql_key", "unit"], "left").select(
+        F.row_number().over(Window.orderBy("st_abb", "place")).cast("bigint").alias("case_no"),
+        "veh_type",
+        F.substring("pol_sql_key", 1, 3).try_cast("bigint").alias("policy_symbol"),
+        "unit",
+        F.substring("pol_sql_key", 4, 9).try_cast("bigint").alias("policy_number"),
+        "st_abb",
+        "gap",
+    )

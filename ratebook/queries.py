@@ -248,9 +248,19 @@ def inforce_extract_job(spark: SparkSession, path: str, states=None, eval_date=D
     return jobs.inforce_extract_job(load_book(spark, path), out, states, eval_date)
 
 
-def factor_comparison_job(spark: SparkSession, path: str, output=None) -> DataFrame:
+def factor_comparison_job(spark: SparkSession, path: str, output=None, review_list=None) -> DataFrame:
     out = output or _job_output(spark, "factor_comparison", path)
-    return jobs.factor_comparison_job(load_book(spark, path), out)
+    return jobs.factor_comparison_job(load_book(spark, path), out, review_list)
+
+
+def premium_impact_job(spark: SparkSession, path: str, states=None, eval_date=DEFAULT_EVAL_DATE, output=None) -> DataFrame:
+    out = output or _job_output(spark, "premium_impact", path)
+    return jobs.premium_impact_job(load_book(spark, path), out, states, eval_date)
+
+
+def rate_gap_review_job(spark: SparkSession, path: str, eval_date=DEFAULT_EVAL_DATE, vehicles=25, tolerance=0.001, output=None) -> DataFrame:
+    out = output or _job_output(spark, "rate_gap_review", path)
+    return jobs.rate_gap_review_job(load_book(spark, path), out, eval_date, vehicles, tolerance)
 
 
 def land_source_tables(spark: SparkSession, path: str, output=None) -> DataFrame:
