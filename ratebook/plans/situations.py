@@ -321,14 +321,14 @@ NUMERIC_LABELS = [
     "Vehicle Index", "Persistency in months", "Work Loss", "Symbol", "CMP Symbol", "COL Symbol",
     "SYM", "SYM CMP", "SYM COL", "BIPD LPMP SYM", "PIPMED LPMP SYM", "MC Engine Size (in cc)",
     "Model Year", "Annual Mileage", "Assigned Driver Age", "MC Assigned Driver Age",
-    *[LIMIT_LABELS[c] for c in ("PD", "MP", "UMP", "CMP", "COL", "PIP")],
+    *[LIMIT_LABELS[c] for c in ("PD", "MP", "UMP", "CMP", "COL", "PIP", "ADB", "FUN")],
 ]
 FLAG_LABELS = [
     "Prior Insurance", "Paperless Discount", "Go PaperLess Discount", "PA Tort", "Tort included",
     "Stack/Option 1", "Stack/Option 2", "Passive Restraint Discount", "Anti-lock Brake Discount",
     "Package Discount Type", "Anti-theft Discount", "Loan/Lease", "Mature/Defensive Indicator",
     "MC/MH Mature/Defensive Driver Indicator", "Away At School", "Good Student", "CMP Full Glass",
-    "Driver Training", "SR-22", "College Graduate", "Mature/Defensive",
+    "Driver Training", "SR-22", "College Graduate", "Mature/Defensive", "Work Loss",
 ]
 
 
@@ -350,12 +350,16 @@ def template_names(book: Book, list_name: str) -> list[str]:
 
 
 def limit_fields(limits: DataFrame) -> DataFrame:
-    """Per (policy term, unit): the current BI limit, and every limit and option by its label."""
+    """Per (policy term, unit): the current BI limit, and every limit and option by its label.
+
+    Limits that a state packs with options are split; ``<label>_org`` holds them as they were."""
     options = codes.state_option_columns()
     labelled = {}
     for code in COVERAGE_CODES:
         src = SPLIT_LIMITS.get(code)
         labelled[LIMIT_LABELS[code]] = options[src] if src else F.col(f"{code}_Limit")
+        if src:
+            labelled[f"{LIMIT_LABELS[code]}_org"] = F.col(f"{code}_Limit")
     labelled["Work Loss"] = F.when(
         (F.col("risk_state") == "MN") & F.col("PIP_Limit").isNotNull(), options["work_loss"]
     ).otherwise(F.col("ILB_Limit"))

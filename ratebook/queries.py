@@ -138,6 +138,10 @@ def case_mismatch_counts(spark: SparkSession, path: str) -> DataFrame:
     return factors.case_mismatch_counts(load_book(spark, path))
 
 
+def premium_gap_by_factor(spark: SparkSession, path: str) -> DataFrame:
+    return factors.premium_gap_by_factor(load_book(spark, path))
+
+
 def review_worklist(spark: SparkSession, path: str) -> DataFrame:
     return factors.review_worklist(load_book(spark, path))
 
