@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratebook.llm.components import connected_components
 from ratebook.llm.shingles import set_hashes, shingle_sets
 from ratebook.llm.storage import rows_with_keys, stored
-from ratebook.llm.text_columns import column, named_again, numbered, with_text_results
+from ratebook.llm.text_columns import column, give_back_memory, named_again, numbered, text_bytes, with_text_results
 from ratebook.llm.word_hashes import mixed
 
 GROUPS = 64
@@ -34,12 +34,14 @@ GROUPS = 64
 FINE_GROUPS = 512
 # Sizes within a factor of STEP share a way of cutting.
 STEP = 1.5
-# Parts beyond those that similar sets may differ in; a set with as many empty parts as similar
-# sets must have in common also uses its empty parts.
-SPARE_PARTS = 3
+# Parts beyond those that similar sets may differ in: this many, and one for every SPARE_SHARE.
+SPARE_PARTS = 4
+SPARE_SHARE = 32
 LEAF = 16
-# Sets of one cluster that are compared in one task; larger clusters are compared tile by tile.
-TILE = 32_768
+# Sets of one cluster that are compared in one task, and shingles of all of them together; larger
+# clusters are compared tile by tile.
+TILE_SETS = 8192
+TILE_SHINGLES = 6_000_000
 
 
 def least_overlap(a, b, percent: int):
@@ -62,12 +64,14 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * largest * (100 - percent) // (100 + percent)
         if differ < 1:
             continue
-        parts = differ + 1 + SPARE_PARTS
+        parts = differ + SPARE_PARTS + differ // SPARE_SHARE
         part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         salt = np.uint64(at) * np.uint64(1_000_003)
         found.append(mixed(np.add.reduceat(mixed(shingles), first) + mixed(part[first] + salt)))
-        if parts - len(first) > SPARE_PARTS:
+        # A similar set leaves one of more parts than these unchanged.  Only a set without as many that
+        # hold anything needs its empty parts too, which unlike texts share.
+        if len(first) <= min(differ, n * (100 - percent) // percent):
             found.append(mixed(mixed(np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first]) + salt)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -116,21 +120,27 @@ def spanning_links(points: np.ndarray, percent: int, overlap=None, other: np.nda
 
     Without ``overlap`` the bound decides, else ``overlap(i, j)``.  ``other`` marks two sides
     of which only pairs across are wanted."""
-    sizes, tree, label, links = points.sum(1), CountTree(points), np.arange(len(points)), []
-    for i in range(len(points)):
-        # The least overlap with the smallest partner that is possible at all.
-        rows = tree.search(points[i], int(-(-percent * sizes[i] // 100)))
-        rows = rows[(rows < i) & (label[rows] != label[i])]
-        if other is not None:
-            rows = rows[other[rows] != other[i]]
-        if not len(rows):
-            continue
-        bound = np.minimum(points[rows], points[i]).sum(1)
-        rows = rows[bound >= least_overlap(sizes[rows], sizes[i], percent)]
-        for j in rows:
-            if label[j] != label[i] and (overlap is None or overlap(i, j) >= least_overlap(sizes[i], sizes[j], percent)):
-                links.append((i, int(j)))
-                label[label == label[i]] = label[j]
+    sizes, links, alone = points.sum(1), [], np.ones(len(points), bool)
+    rest, tree = np.arange(len(points)), CountTree(points)
+    for first in range(len(points)):
+        reached = [first] if alone[first] else []
+        alone[first] = False
+        while reached:
+            i = reached.pop()
+            # The least overlap with the smallest partner that is possible at all.
+            rows = rest[tree.search(points[i], int(-(-percent * sizes[i] // 100)))]
+            rows = rows[alone[rows]]
+            if other is not None:
+                rows = rows[other[rows] != other[i]]
+            rows = rows[np.minimum(points[rows], points[i]).sum(1) >= least_overlap(sizes[rows], sizes[i], percent)]
+            if overlap is not None:
+                rows = np.array([j for j in rows if overlap(i, j) >= least_overlap(sizes[i], sizes[j], percent)], np.int64)
+            alone[rows] = False
+            reached += rows.tolist()
+            links += [(i, j) for j in rows.tolist()]
+            if 2 * np.count_nonzero(alone) < len(rest) > LEAF:  # most are connected: search the others only
+                rest = np.flatnonzero(alone)
+                tree = CountTree(points[rest])
     return links
 
 
@@ -140,9 +150,10 @@ def rare_groups(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     With all shingles in one order, the first that two similar sets share is among the first
     n - least overlap + 1 of each.  The order is rarest first, so a passage that many sets
     contain connects none of them."""
-    shingles = np.concatenate(sets)
-    mask = np.uint64((1 << len(shingles).bit_length()) - 1)
-    seen = np.bincount((shingles & mask).astype(np.int64))
+    seen = np.zeros(1 << sum(map(len, sets)).bit_length(), np.uint32)
+    mask = np.uint64(len(seen) - 1)
+    for own in sets:
+        np.add.at(seen, (own & mask).astype(np.int64), 1)
     rows, rare = [], []
     for row, own in enumerate(sets):
         count = seen[(own & mask).astype(np.int64)]
@@ -202,7 +213,10 @@ def _values(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _rows_of(table: pa.Table, name: str, kind) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
+    """The arrays packed in a binary column, as views of it."""
+    data, at = text_bytes(table[name].combine_chunks())
+    values, at = data.view(kind), at // np.dtype(kind).itemsize
+    return [values[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
 
 
 def _bounds(keys: np.ndarray) -> np.ndarray:
@@ -259,6 +273,7 @@ def _links(percent: int):
                     if links:
                         a, b = group[np.array(links)].T
                         yield pa.RecordBatch.from_arrays([pa.array(set_id[a]), pa.array(set_id[b])], names=["a", "b"])
+            give_back_memory()
 
     return run
 
@@ -296,11 +311,12 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     met = shared.join(points, "set_id").select("part", "set_id", "counts").repartition("part").sortWithinPartitions("part")
     clusters = connected_components(met.mapInArrow(_possible_links(percent), "a long, b long"))
 
-    texts_of = sets.groupBy("set_id").agg(F.min("text_key").alias("text_key"))
-    members = clusters.join(texts_of, clusters["node"] == texts_of["set_id"]).select("set_id", "root", "text_key")
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    texts_of = sets.groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("size"))
+    members = clusters.join(texts_of, clusters["node"] == texts_of["set_id"]).select("set_id", "root", "text_key", "size")
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SHINGLES)).cast("int")
+    sizes = members.groupBy("root").agg(tiles.alias("tiles"))
     tile = F.pmod(F.xxhash64("set_id"), F.col("tiles").cast("long")).cast("int")
-    placed = stored(members.join(sizes, "root").withColumn("tile", tile), "clusters")
+    placed = stored(members.drop("size").join(sizes, "root").withColumn("tile", tile), "clusters")
     found = rows_with_keys(rows.select("text_key", "text"), "text_key", placed.select("text_key")).join(placed, "text_key").dropDuplicates(["set_id"])
 
     def shingled(t: pa.Array) -> list[pa.Array]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -50,6 +51,14 @@ def row_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Python workers live on from task to task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def with_text_results(
     docs: DataFrame,
     text: str,
@@ -76,6 +85,7 @@ def with_text_results(
             for start, stop in row_slices(texts):
                 kept = [batch.column(i).slice(start, stop - start) for i in range(len(fields))]
                 yield pa.RecordBatch.from_arrays(kept + apply(texts.slice(start, stop - start)), names=labels)
+            give_back_memory()
 
     out = inner.mapInArrow(run, schema)
     return out.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(keep)], *[F.col(f"r{i}").alias(f.name) for i, f in enumerate(new)])

@@ -47,7 +47,10 @@ def same(got, want):
     assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 
-def test_near_copies_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("tile", [8192, 7])
+def test_near_copies_match_all_pairs(docs, rows, monkeypatch, tile):
+    monkeypatch.setattr(overlap_join, "TILE_SETS", tile)
+
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
         return {tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
@@ -84,6 +87,16 @@ def test_similar_sets_share_a_part():
                 assert len(every) == a == b or len(np.intersect1d(*parts)), (percent, a, b)
 
 
+def test_long_sets_are_not_filed_under_what_they_lack():
+    rng = np.random.default_rng(3)
+    for percent in (80, 85):
+        for size in (900, 1500, 2200, 4000):
+            a, b = (overlap_join.part_hashes(np.sort(rng.integers(0, 2**64, size, np.uint64)), percent) for _ in range(2))
+            assert len(np.intersect1d(a, b)) == 0
+            every = rng.integers(0, 2**64, 2 * size - int(overlap_join.least_overlap(size, size, percent)), np.uint64)
+            assert len(np.intersect1d(*(overlap_join.part_hashes(np.sort(s), percent) for s in (every[:size], every[-size:]))))
+
+
 def test_repeated_text_matches_counting(docs, rows):
     length, counts = 150, collections.Counter()
     data = [(r[1] or "").encode() for r in rows]
