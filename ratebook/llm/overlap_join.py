@@ -317,7 +317,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     sizes = members.groupBy("root").agg(tiles.alias("tiles"))
     tile = F.pmod(F.xxhash64("set_id"), F.col("tiles").cast("long")).cast("int")
     placed = stored(members.drop("size").join(sizes, "root").withColumn("tile", tile), "clusters")
-    found = rows_with_keys(rows.select("text_key", "text"), "text_key", placed.select("text_key")).join(placed, "text_key").dropDuplicates(["set_id"])
+    found = rows_with_keys(rows.select("text_key", "text"), "text_key", placed.select("text_key")).dropDuplicates(["text_key"]).join(placed, "text_key")
 
     def shingled(t: pa.Array) -> list[pa.Array]:
         shingles, at = shingle_sets(t, words)

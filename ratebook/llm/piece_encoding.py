@@ -33,7 +33,7 @@ CLOSING = _table('.,;:!?)"')
 WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 
 # Pieces that a worker remembers, the first it meets; frequent ones are among them.
-MOST_PIECES = 150_000
+MOST_PIECES = 400_000
 # Texts that mark the end of a piece, if the tokenizer gives them one id of their own.
 SEPARATORS = ("\n", " \x01 ")
 
