@@ -232,6 +232,7 @@ def _shared_parts(batches):
         same = part[1:] == part[:-1]
         keep = np.r_[same, False] | np.r_[False, same]
         yield pa.RecordBatch.from_arrays([pa.array(part[keep]), pa.array(set_id[keep])], names=["part", "set_id"])
+    give_back_memory()
 
 
 def _possible_links(percent: int):
@@ -254,6 +255,7 @@ def _possible_links(percent: int):
                 b.append(set_id[links[:, 1]])
             pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        give_back_memory()
 
     return run
 
@@ -345,6 +347,8 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     groups = similar_documents(docs, id_column, text_column, words, percent)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key")).distinct()
     doc_id, text = (f"c{docs.columns.index(c)}" for c in (id_column, text_column))
-    keyed = numbered(docs).withColumn("own_key", F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))))
-    kept = keyed.join(first, F.col(doc_id).eqNullSafe(F.col("first_id")) & (F.col("own_key") == F.col("first_key")), "left_semi")
-    return named_again(kept.dropDuplicates([doc_id, "own_key"]), docs)
+    own_key = F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    # Plain keys, the same for joining and for dropping repeats, so that texts are shuffled once.
+    keyed = numbered(docs).withColumns({"own_key": own_key, "own_row": F.xxhash64(F.isnull(doc_id), doc_id)})
+    named = first.select(F.col("first_key").alias("own_key"), F.xxhash64(F.isnull("first_id"), "first_id").alias("own_row"))
+    return named_again(keyed.join(named, ["own_key", "own_row"], "left_semi").dropDuplicates(["own_key", "own_row"]), docs)
