@@ -6,7 +6,9 @@ boilerplate or ambiguous.  The second pass gives ambiguous blocks, mostly short
 of their nearest decided neighbours.
 
 Names of elements and classes (menu, advert, form, comments, ...) are evidence too: text below
-them is left out, unless most of the page's running text stands there."""
+them is left out, unless most of the page's running text stands there.  Inside an article a
+class name counts only if it says nothing else (``comments-list``, but not ``social-history``),
+and a paragraph that is all links is left to its neighbours."""
 
 from __future__ import annotations
 
@@ -50,7 +52,17 @@ BESIDE = frozenset(
     promoted related reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
 )
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Parts of names that say where or in what state an element is, not what it holds.
+PLACES = frozenset(
+    """active area article bar block body bottom box closed container content entry group head hidden inline inner item items left list
+    main middle open outer page panel post right row section site slot story top widget wrap wrapper""".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTED = frozenset("dd dt li td th".split())
+
+# Both match wherever a tag begins, so a page is scanned once.  The last group is empty where a tag has no end.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>?)", re.S)
+TAG_IGNORING_QUOTES = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>?)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=\s|/|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*display\s*:\s*none)", re.I)
 WORD = re.compile(r"[^\W\d_]+")
@@ -69,13 +81,17 @@ class Block(NamedTuple):
     beside: int  # number of the innermost element whose name speaks against it, 0 for none
     headline: bool  # a first or second heading; in a header it may be the article's
     header: bool  # the name that speaks against it is that of a header
+    listed: bool  # in a list or table
 
 
-def _beside(name: str, attributes: str) -> set[str]:
+def _beside(name: str, attributes: str, in_article: bool) -> set[str]:
     """The names of an element that speak against its text."""
     found = {name} & ASIDE
-    for names in NAMES.finditer(attributes):
-        found |= BESIDE.intersection(re.split(r"[^a-z]+", (names[1] or names[2] or names[3] or "").lower()))
+    for names in () if in_article and name in HEADINGS else NAMES.finditer(attributes):
+        for own in (names[1] or names[2] or names[3] or "").lower().split():
+            parts = {part for part in re.split(r"[^a-z]+", own) if len(part) > 1}
+            if not in_article or parts <= BESIDE | PLACES:
+                found |= BESIDE & parts
     return found | {"hidden"} if HIDDEN.search(attributes) else found
 
 
@@ -85,7 +101,8 @@ def blocks(html: str) -> list[Block]:
     parts: list[tuple[str, bool, tuple[int, int, bool]]] = []
     stack: list[tuple[str, bool]] = []
     beside: list[tuple[int, int, bool]] = [(0, 0, False)]  # depth in the stack, number, whether a header
-    skipped = links = articles = headlines = numbers = 0
+    opened: Counter[str] = Counter()
+    skipped = links = articles = headlines = lists = numbers = 0
 
     def close_block() -> None:
         texts: dict[tuple[int, int, bool], list[tuple[str, bool]]] = {}
@@ -95,19 +112,26 @@ def blocks(html: str) -> list[Block]:
             text = " ".join(unescape("".join(p for p, _ in own)).split())
             if text:
                 share = sum(len(p) for p, link in own if link) / sum(len(p) for p, _ in own)
-                found.append(Block(text, share, articles > 0, element[1], headlines > 0, element[2]))
+                found.append(Block(text, share, articles > 0, element[1], headlines > 0, element[2], lists > 0))
         parts.clear()
 
     def count(name: str, skip: bool, by: int) -> None:
-        nonlocal skipped, links, articles, headlines
+        nonlocal skipped, links, articles, headlines, lists
+        opened[name] += by
         skipped += by * skip
         links += by * (name == "a")
         articles += by * (name in ("article", "main"))
         headlines += by * (name in ("h1", "h2"))
+        lists += by * (name in LISTED)
 
-    at = 0
+    at, pattern = 0, TAG
     while at < len(html):
-        tag = TAG.search(html, at)
+        tag = pattern.search(html, at)
+        if tag and tag[2] and not tag[4]:
+            # Its quotes are never closed, so quotes mean nothing from here on.  Without any end it is text.
+            pattern = TAG_IGNORING_QUOTES
+            tag = pattern.match(html, tag.start())
+            tag = tag if tag[4] else None
         if not skipped:
             parts.append((html[at : tag.start() if tag else len(html)], links > 0, beside[-1]))
         if not tag:
@@ -118,13 +142,13 @@ def blocks(html: str) -> list[Block]:
             continue
         if name == "br" and not skipped:
             parts.append((" ", False, beside[-1]))
-        names = set() if tag[1] or name in VOID or name in ("html", "head", "body", "article", "main") else _beside(name, tag[3])
+        names = set() if tag[1] or name in VOID or name in ("html", "head", "body", "article", "main") else _beside(name, tag[3], articles > 0)
         if articles:
             names.discard("header")
         if name in BLOCK or name in SKIPPED or name in ASIDE:
             close_block()
         if tag[1]:
-            if any(n == name for n, _ in stack):
+            if opened[name]:
                 while True:
                     last, skip = stack.pop()
                     count(last, skip, -1)
@@ -149,11 +173,11 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def _label(text: str, links: float) -> bool | None:
+def _label(block: Block) -> bool | None:
     """Whether a block is content, on its own evidence; None if that does not say."""
-    if links > LINK_SHARE:
-        return False
-    words = WORD.findall(text.lower())
+    if block.links > LINK_SHARE:
+        return None if block.inside and not block.listed else False
+    words = WORD.findall(block.text.lower())
     if len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
         return True
     return None
@@ -170,13 +194,14 @@ def _not_beside(page: list[Block], labels: list[bool | None]) -> list[int]:
     words, articles, texts = Counter(), {b.beside for b in page if b.inside}, {b.beside for b in page if b.links <= LINK_SHARE}
     for b, label in zip(page, labels):
         words[b.beside] += len(b.text.split()) if label else 0
-    left, free = {0}, words[0]
+    left, free, has_article, has_text = {0}, words[0], 0 in articles, 0 in texts
     for n in sorted(words.keys() - left, key=lambda n: (n not in articles, -words[n], n)):
-        alone = n in articles and not left & articles
-        most = words[n] > free and (words[n] >= STORY_WORDS or n in articles and not free or not left & texts)
+        alone = n in articles and not has_article
+        most = words[n] > free and (words[n] >= STORY_WORDS or n in articles and not free or not has_text)
         if most or alone and free < STORY_WORDS:
             left.add(n)
             free += words[n]
+            has_article, has_text = has_article or n in articles, has_text or n in texts
     titled = any(b.headline and b.beside in left for b in page)
     return [i for i, b in enumerate(page) if b.beside in left or b.headline and b.header and not titled]
 
@@ -184,7 +209,7 @@ def _not_beside(page: list[Block], labels: list[bool | None]) -> list[int]:
 def main_text(html: str) -> str:
     """The article of a page, a line for each block."""
     page = blocks(html)
-    labels = [_label(b.text, b.links) for b in page]
+    labels = [_label(b) for b in page]
     left = _not_beside(page, labels)
     page, labels = [page[i] for i in left], [labels[i] for i in left]
     decided = [i for i, label in enumerate(labels) if label is not None]

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -302,6 +303,26 @@ def test_main_text_in_elements_with_names_of_what_stands_beside():
     assert html_text.main_text(f"<p>{line} <span class=ad>Buy</span><b>Yes</b>.") == f"{line} Yes."
 
 
+def test_main_text_keeps_link_paragraphs_and_ordinary_names():
+    line = "This is what we have been told by all of those who were at the old house that day."
+    inner = ["<p>%s", "<p><a href=/x>The whole report of the commission</a>", "<div class=social-history><p>%s 2</div>", "<section id=search-for-gold><p>%s 3</section>",
+             "<div class='form-of-government'><p>%s 4</div>", "<h2 id=menu>On the menu</h2>", "<p>%s 5"]
+    page = "".join(inner).replace("%s", line)
+    want = [line, "The whole report of the commission", f"{line} 2", f"{line} 3", f"{line} 4", "On the menu", f"{line} 5"]
+    beside = f"<div class='comments-list'><p>{line}</div><ul><li><a href=/>Share</a><li><a href=/>Print</a></ul>"
+    assert html_text.main_text(f"<nav><a href=/>Home</a></nav><article>{page}{beside}</article><footer>{line}</footer>").split("\n") == want
+
+
+@pytest.mark.parametrize("piece", ["<a", "<a ", "<!", "<a \">\" ", "<a '", "</a", "<div>", "<div></b>", "<p class=ad>x", "<!--", "<script>", "<a b=\"", " class"])
+def test_broken_pages_take_linear_time(piece):
+    # Malformed markup made up for the test: one piece over and over, with and without an end.
+    started = time.process_time()
+    for end in ("", "'", ">", "<p>End."):
+        html_text.main_text(piece * (250_000 // len(piece)) + end)
+    assert time.process_time() - started < 10
+    assert html_text.main_text("<p>One <b title='a>b'>two</b><p>three <i x=\"y>four</i> five") == "One two\nthree four five"
+
+
 def test_groups_by_rare_shingles_divide_no_similar_pair():
     rng = np.random.default_rng(1)
     for percent in (50, 80, 85, 100) * 10:
