@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.storage import rows_with_keys, stored
 from ratebook.llm.suffix_sort import suffix_array
-from ratebook.llm.text_columns import column, row_slices, text_bytes, with_text_results
+from ratebook.llm.text_columns import SLICE_BYTES, column, row_slices, text_bytes, with_text_results
 from ratebook.llm.word_hashes import mixed, prefix_sums
 
 GRAM = 16
@@ -32,21 +32,35 @@ GRAM = 16
 REACH = 64
 # Symbols that are sorted at a time.
 BLOCK_SYMBOLS = 200_000
+# Enough for places in one slice.
 POSITION_BITS = 26
 
 RUN = "struct<lo:int,hi:int>"
 
 
-def stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+def stretches(texts: pa.Array, length: int, most: int = 2 * SLICE_BYTES) -> tuple[np.ndarray, ...]:
     """All strings of ``length`` bytes of the texts, by stretches that share an anchor: the text's
-    index, first and last start and anchor within the text, hash of the core and of the whole."""
+    index, first and last start and anchor within the text, hash of the core and of the whole.
+
+    Beyond ``most`` bytes each text is read in slices that overlap, so that every string lies in
+    one of them whole; a stretch ends where its slice does."""
     data, offsets = text_bytes(texts)
+    if len(data) <= most + length:
+        return _stretches(data, offsets, length)
+    found = [_stretches(data[:0], offsets[:1], length)]
+    for i, (begin, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+        for at in range(0, max(end - begin - length + 1, 0), most):
+            piece = data[begin + at : min(begin + at + most + length - 1, end)]
+            text, lo, hi, anchor, core, whole = _stretches(piece, np.array([0, len(piece)]), length)
+            found.append((text + i, lo + at, hi + at, anchor + at, core, whole))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+
+
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     n = len(data)
     none = np.zeros(0, np.int64)
     if n < length:
         return none, none, none, none, none.astype(np.uint64), none.astype(np.uint64)
-    if n >= 1 << POSITION_BITS:
-        raise ValueError(f"a text of {n} bytes is longer than {1 << POSITION_BITS}")
     sums, inverse = prefix_sums(data)
 
     def hashed(start: np.ndarray, size) -> np.ndarray:

@@ -114,6 +114,30 @@ def test_repeated_text_matches_counting(docs, rows):
     same([(r.doc_id, bytearray(r.kept), r.n_removed) for r in got.collect()], want)
 
 
+def test_sliced_texts_have_the_same_strings_and_cores():
+    rng = random.Random(8)
+    texts = pa.array(["".join(rng.choices("abcd", k=n)) for n in (0, 3000, 149, 150, 151, 700)])
+
+    def by_start(most):
+        text, lo, hi, anchor, core, _ = repeated_text.stretches(texts, 150, most)
+        return {(t, s): (a, c) for t, first, last, a, c in zip(text, lo, hi, anchor, core) for s in range(first, last + 1)}
+
+    whole = by_start(10_000)
+    assert len(whole) == 2851 + 1 + 2 + 551
+    assert all(by_start(most) == whole for most in (1, 97, 150, 640))
+
+
+def test_passages_across_slices_of_a_very_long_text_go(spark):
+    rng = random.Random(9)
+    body = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=9_000_000))
+    passage = "0" + body[:300_000] + "1"
+    text = "2" + body[300_000:4_400_000] + "3" + passage + "4" + body[4_400_000:] + "5" + passage + "6"
+    docs = spark.createDataFrame([(1, text), (2, "x"), (3, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_text.without_repeated_text(docs).collect()}
+    assert (got[1].n_removed, got[1].n_spans, got[2].n_removed, got[3].n_bytes) == (2 * len(passage), 2, 0, 0)
+    assert bytes(got[1].kept).decode() == text.replace(passage, "")
+
+
 def test_remaining_bytes_with_a_cut_character_become_text(spark):
     kept = spark.createDataFrame([(bytearray("aé".encode()[:2] + b"b"),), (bytearray(b""),)], "kept binary")
     assert sorted(r[0] for r in kept.select(repeated_text.as_text(F.col("kept"))).collect()) == ["", "ab"]
