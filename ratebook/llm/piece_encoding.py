@@ -34,6 +34,8 @@ WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 
 # Pieces that a worker remembers, the first it meets; frequent ones are among them.
 MOST_PIECES = 400_000
+# Bytes of text to encode at a time: each call looks all its pieces up among the remembered ones.
+ENCODED_BYTES = 2 << 20
 # Texts that mark the end of a piece, if the tokenizer gives them one id of their own.
 SEPARATORS = ("\n", " \x01 ")
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Bytes of text that one call of a function gets, unless a single text is longer.
-SLICE_BYTES = 2 << 20
+# Bytes of text that one call of a function gets, unless a single text is longer.  Array steps
+# hold some hundred bytes for each byte of text, and are fastest while these stay in the cache.
+SLICE_BYTES = 512 << 10
 
 
 def column(name: str) -> Column:
@@ -41,12 +42,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def row_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about SLICE_BYTES."""
+def row_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``slice_bytes``."""
     _, at = text_bytes(texts)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(at, at[start] + SLICE_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(at, at[start] + slice_bytes, "right")) - 1)
         yield start, stop
         start = stop
 
@@ -65,6 +66,7 @@ def with_text_results(
     results: str,
     function: Callable[[], Callable[[pa.Array], list[pa.Array]]],
     keep_text: bool = True,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``docs`` with the columns ``results`` (a DDL schema) that a function makes of each text.
 
@@ -82,7 +84,7 @@ def with_text_results(
         apply = function()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
-            for start, stop in row_slices(texts):
+            for start, stop in row_slices(texts, slice_bytes):
                 kept = [batch.column(i).slice(start, stop - start) for i in range(len(fields))]
                 yield pa.RecordBatch.from_arrays(kept + apply(texts.slice(start, stop - start)), names=labels)
             give_back_memory()

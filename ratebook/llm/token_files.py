@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.piece_encoding import worker_encoder
+from ratebook.llm.piece_encoding import ENCODED_BYTES, worker_encoder
 from ratebook.llm.text_columns import column, with_text_results
 
 ROW_GROUP_BYTES = 32 << 20
@@ -55,7 +55,7 @@ def write_token_files(
         return run
 
     (
-        with_text_results(ordered, "text", "part int, part_start long, n_tokens long, tokens array<int>", encoded, keep_text=False)
+        with_text_results(ordered, "text", "part int, part_start long, n_tokens long, tokens array<int>", encoded, keep_text=False, slice_bytes=ENCODED_BYTES)
         .write.option("parquet.writer.version", "PARQUET_2_0")
         .option("parquet.enable.dictionary", "true")
         .option("parquet.block.size", str(row_group_bytes))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ratebook.llm.piece_encoding import worker_encoder
+from ratebook.llm.piece_encoding import ENCODED_BYTES, worker_encoder
 from ratebook.llm.text_columns import with_text_results
 
 LEAF = 512
@@ -115,4 +115,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text_column: str = "
 
         return run
 
-    return with_text_results(docs, text_column, "token_ids binary, decoded string", run_task, keep_text)
+    return with_text_results(docs, text_column, "token_ids binary, decoded string", run_task, keep_text, ENCODED_BYTES)
