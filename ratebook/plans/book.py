@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import keys, rules
 from ratebook.functions.limits import COVERAGE_CODES
+from ratebook.operators.reshape import spread
 from ratebook.operators.temporal import as_date, match_versions
 from ratebook.plans import inforce
 from ratebook.sources.tables import Book
@@ -157,7 +158,7 @@ def limit_mix_by_state(
     book: Book, states: Sequence[str] | None = None, eval_date=DEFAULT_EVAL_DATE
 ) -> DataFrame:
     """Vehicles and premium at each rater limit, per state and coverage."""
-    cv = inforce.inforce_coverage_versions(book, states, eval_date).distinct()
+    cv = spread(inforce.inforce_coverage_versions(book, states, eval_date), "pol_sql_key", "unit").distinct()
     return cv.groupBy("risk_state", "coverage_cd", "rater_limit").agg(
         F.count_distinct("pol_sql_key", "unit").alias("vehicles"),
         F.sum("cov_premium_amt").alias("premium"),
