@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook import DEFAULT_EVAL_DATE
@@ -18,6 +20,10 @@ from ratebook.plans import inforce
 from ratebook.sources.tables import Book
 
 
+# Month ends whose coverage one number holds.
+MASK_BITS = 60
+
+
 def inforce_counts_by_state(
     book: Book, states: Sequence[str] | None = None, eval_date=DEFAULT_EVAL_DATE
 ) -> DataFrame:
@@ -59,8 +65,8 @@ def inforce_monthly_snapshots(
 ) -> DataFrame:
     """The in-force vehicle book at every month end of a period, by state.
 
-    Each vehicle version is matched to its policy version once, and only the pair is expanded
-    to the month ends that both the term and the vehicle version cover.
+    Each vehicle version is matched to its policy version once.  The month ends that both the
+    term and the vehicle version cover are bits of a number, so a vehicle stays one row.
     """
     ends = month_ends(first_month, last_month)
     p, v = book.policy_hist, book.vehicle_hist
@@ -91,18 +97,38 @@ def inforce_monthly_snapshots(
         F.col("hist_end_eff_ts").alias("veh_end_ts"),
     )
     matched = match_versions(pol, veh, "pol_sql_key", "pol_beg_ts", "pol_end_ts", "veh_end_ts")
-    covered = F.filter(
-        F.array(*[F.lit(d) for d in ends]),
-        lambda d: (F.col("policy_eff_date") <= d)
-        & (F.col("policy_exp_date") > d)
-        & (F.col("veh_beg_ts") <= F.to_timestamp_ntz(d))
-        & (F.col("veh_end_ts") >= F.to_timestamp_ntz(d)),
-    )
-    pairs = matched.select("risk_state", "pol_sql_key", "unit", F.explode(covered).alias("eval_date"))
-    return pairs.groupBy("eval_date", "risk_state").agg(
-        F.count_distinct("pol_sql_key", "unit").alias("vehicles"),
-        F.count_distinct("pol_sql_key").alias("policies"),
-    )
+
+    def covers(d: dt.date) -> Column:
+        at = F.to_timestamp_ntz(F.lit(d))
+        term = (F.col("policy_eff_date") <= F.lit(d)) & (F.col("policy_exp_date") > F.lit(d))
+        return term & (F.col("veh_beg_ts") <= at) & (F.col("veh_end_ts") >= at)
+
+    def held(i: int) -> Column:
+        return F.shiftright(f"months_{i // MASK_BITS}", i % MASK_BITS).bitwiseAND(F.lit(1))
+
+    masks = {
+        f"months_{first // MASK_BITS}": reduce(
+            add, [F.when(covers(d), F.lit(1 << i).cast("long")).otherwise(0) for i, d in enumerate(ends[first : first + MASK_BITS])]
+        )
+        for first in range(0, len(ends), MASK_BITS)
+    }
+    either = [F.bit_or(m).alias(m) for m in masks]
+    pairs = matched.select("risk_state", "pol_sql_key", "unit", *[mask.alias(m) for m, mask in masks.items()])
+    vehicles = spread(pairs, "pol_sql_key", "unit").groupBy("risk_state", "pol_sql_key", "unit").agg(*either)
+    counted = [F.sum(F.when(F.col("unit").isNotNull(), held(i)).otherwise(0)).alias(f"vehicles_{i}") for i in range(len(ends))]
+    policies = vehicles.groupBy("risk_state", "pol_sql_key").agg(*either, *counted)
+    months = F.array(
+        *[
+            F.struct(F.lit(d).alias("eval_date"), F.col(f"vehicles_{i}").alias("vehicles"), F.col(f"policies_{i}").alias("policies"))
+            for i, d in enumerate(ends)
+        ]
+    )
+    totals = policies.groupBy("risk_state").agg(
+        *[F.sum(f"vehicles_{i}").alias(f"vehicles_{i}") for i in range(len(ends))],
+        *[F.sum(held(i)).alias(f"policies_{i}") for i in range(len(ends))],
+    )
+    found = totals.select("risk_state", F.inline(months)).filter(F.col("policies") > 0)
+    return found.select("eval_date", "risk_state", "vehicles", "policies")
 
 
 def cohort_inforce(
