@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import keys, rules
+from ratebook.operators.reshape import spread
 from ratebook.operators.temporal import as_date, covers, in_term, match_versions
 from ratebook.plans import inforce
 from ratebook.sources.tables import Book
@@ -77,7 +78,7 @@ def inforce_book_changes(
     pairs = match_versions(pol, rows, "pol_sql_key", "pol_beg_ts", "pol_end_ts", "own_end_ts")
     vehicle = F.col("coverage_cd").isNull() & F.col("pol_rated")
     both = {d: F.col(f"pol_{d}") & F.col(f"own_{d}") for d in dates}
-    per_coverage = pairs.groupBy("pol_sql_key", "unit", "coverage_cd").agg(
+    per_coverage = spread(pairs, "pol_sql_key", "unit").groupBy("pol_sql_key", "unit", "coverage_cd").agg(
         *[F.max(F.when(on & vehicle, F.col("risk_state"))).alias(f"{d}_state") for d, on in both.items()],
         *[F.max(F.when(on, F.col("premium"))).alias(f"{d}_premium") for d, on in both.items()],
     )

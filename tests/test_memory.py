@@ -14,6 +14,7 @@ from ratebook.sources.tables import load_book
 DEALT_OUT = [
     "limit_mix_by_state",
     "inforce_monthly_snapshots",
+    "inforce_book_changes",
 ]
 
 
