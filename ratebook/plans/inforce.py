@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratebook import DEFAULT_EVAL_DATE
 from ratebook.functions import dates, keys, rules
 from ratebook.functions.limits import COVERAGE_CODES, coverage_limit_key
-from ratebook.operators.reshape import pivot_measures
+from ratebook.operators.reshape import pivot_measures, spread
 from ratebook.operators.temporal import covers, in_term, match_versions
 from ratebook.sources.tables import Book
 
@@ -269,7 +269,7 @@ def pivot_coverages(
     """
     priced = versions.filter(F.col("rater_limit").isNotNull() | F.col("cov_premium_amt").isNotNull())
     wide = pivot_measures(
-        priced,
+        spread(priced, "pol_sql_key", "unit"),
         list(grain),
         "coverage_cd",
         list(codes),
@@ -316,7 +316,7 @@ def vehicle_limits(
     versions = inforce_coverage_versions(book, states, eval_date)
     priced = versions.filter(F.col("rater_limit").isNotNull() | F.col("cov_premium_amt").isNotNull())
     return pivot_measures(
-        priced,
+        spread(priced, "pol_sql_key", "unit"),
         ["pol_sql_key", "unit"],
         "coverage_cd",
         list(COVERAGE_CODES),
