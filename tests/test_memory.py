@@ -16,6 +16,7 @@ DEALT_OUT = [
     "inforce_monthly_snapshots",
     "inforce_book_changes",
     "inforce_coverages",
+    "prior_bi_limit_codes",
 ]
 
 
