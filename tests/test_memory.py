@@ -17,6 +17,7 @@ DEALT_OUT = [
     "inforce_book_changes",
     "inforce_coverages",
     "prior_bi_limit_codes",
+    "inforce_state_options",
 ]
 
 
