@@ -18,6 +18,7 @@ DEALT_OUT = [
     "inforce_coverages",
     "prior_bi_limit_codes",
     "inforce_state_options",
+    "premium_table",
 ]
 
 
