@@ -19,6 +19,7 @@ DEALT_OUT = [
     "prior_bi_limit_codes",
     "inforce_state_options",
     "premium_table",
+    "inforce_coverages_by_vehicle",
 ]
 
 
