@@ -3,7 +3,7 @@
 Exact and without comparing all pairs:
 
 1. Each set is cut by hash range into so many parts that two similar sets must have one part
-   in common.  Sets that share a part meet in a group.
+   in common.  Sets that share a part meet in a group; parts with the same sets are one group.
 2. A set is also a point: how many of its shingles fall into each hash group.  The sum
    of the coordinate minima of two points bounds the overlap of their sets.  An R-tree over a
    group's points finds the pairs whose bound is high enough, and a spanning forest of them
@@ -30,6 +30,10 @@ from ratebook.llm.text_columns import column, give_back_memory, named_again, num
 from ratebook.llm.word_hashes import mixed
 
 GROUPS = 64
+# Long sets have more groups, so that about this many shingles fall into each: with many more, the
+# bound of any two long sets would be high, and ever more of them would be connected.
+SHINGLES_A_GROUP = 8
+MOST_GROUPS = 4096
 # The same where shingles are at hand: the finer the groups, the closer the bound.
 FINE_GROUPS = 512
 # Sizes within a factor of STEP share a way of cutting.
@@ -38,6 +42,8 @@ STEP = 1.5
 SPARE_PARTS = 4
 SPARE_SHARE = 32
 LEAF = 16
+# Counts that are compared at once, unless a single group has more.
+MOST_COUNTS = 1 << 20
 # Sets of one cluster that are compared in one task, and shingles of all of them together; larger
 # clusters are compared tile by tile.
 TILE_SETS = 8192
@@ -82,6 +88,17 @@ def group_counts(shingles: np.ndarray, at: np.ndarray, groups: int = GROUPS) ->
     return np.bincount(owner * groups + (shingles % np.uint64(groups)).astype(np.int64), minlength=(len(at) - 1) * groups).reshape(-1, groups).astype(np.int32)
 
 
+def own_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of one set fall into each hash group; the groups' number is a power of two."""
+    groups = min(MOST_GROUPS, max(GROUPS, 1 << (len(shingles) // SHINGLES_A_GROUP).bit_length()))
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.int32)
+
+
+def folded(counts: list[np.ndarray], groups: int) -> np.ndarray:
+    """Counts of several sets as rows of equally many groups, no more than any of them has."""
+    return np.stack([c.reshape(-1, groups).sum(0, dtype=np.int32) if len(c) > groups else c for c in counts])
+
+
 class CountTree:
     """An R-tree over count vectors, packed by splitting at the median of the widest coordinate.
 
@@ -224,37 +241,59 @@ def _bounds(keys: np.ndarray) -> np.ndarray:
 
 
 def _shared_parts(batches):
-    """Of sorted (part, set_id) rows, those whose part several sets have, once each."""
+    """Of sorted (part, set_id) rows, the groups of sets that have a part in common.
+
+    A group is named by its sets, so that the many parts two near copies share give one group."""
     for table in _whole_groups(batches, lambda t: _values(t, "part")):
         part, set_id = _values(table, "part"), _values(table, "set_id")
         new = np.r_[True, (part[1:] != part[:-1]) | (set_id[1:] != set_id[:-1])]
         part, set_id = part[new], set_id[new]
         same = part[1:] == part[:-1]
         keep = np.r_[same, False] | np.r_[False, same]
-        yield pa.RecordBatch.from_arrays([pa.array(part[keep]), pa.array(set_id[keep])], names=["part", "set_id"])
+        part, set_id = part[keep], set_id[keep]
+        if not len(part):
+            continue
+        bounds = _bounds(part)
+        names = mixed(np.add.reduceat(mixed(set_id.view(np.uint64)), bounds[:-1]) + np.diff(bounds).astype(np.uint64))
+        _, first = np.unique(names, return_index=True)
+        wanted = np.zeros(len(names), bool)
+        wanted[first] = True
+        wanted = np.repeat(wanted, np.diff(bounds))
+        group = np.repeat(names.view(np.int64), np.diff(bounds))
+        yield pa.RecordBatch.from_arrays([pa.array(group[wanted]), pa.array(set_id[wanted])], names=["part", "set_id"])
     give_back_memory()
 
 
+def _linked_rows(points: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of rows that connect all sets of a group whose bound is high enough."""
+    sizes = points.sum(1)
+    members = np.repeat(np.diff(bounds), np.diff(bounds))
+    group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    found = [np.zeros((0, 2), np.int64)]
+    for apart in range(1, LEAF):  # small groups, all at once
+        i = np.flatnonzero((group[apart:] == group[:-apart]) & (members[apart:] <= LEAF))
+        enough = np.minimum(points[i], points[i + apart]).sum(1) >= least_overlap(sizes[i], sizes[i + apart], percent)
+        found.append(np.stack([i[enough], i[enough] + apart], 1))
+    for g in np.flatnonzero(np.diff(bounds) > LEAF):
+        found.append(np.array(spanning_links(points[bounds[g] : bounds[g + 1]], percent), np.int64).reshape(-1, 2) + bounds[g])
+    return np.concatenate(found)
+
+
 def _possible_links(percent: int):
     def run(batches):
         for table in _whole_groups(batches, lambda t: _values(t, "part")):
-            set_id = _values(table, "set_id")
-            points = np.stack(_rows_of(table, "counts", np.int32))
-            sizes, bounds = points.sum(1), _bounds(_values(table, "part"))
-            members = np.repeat(np.diff(bounds), np.diff(bounds))
-            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            a, b = [], []
-            for apart in range(1, LEAF):  # small groups, all at once
-                i = np.flatnonzero((group[apart:] == group[:-apart]) & (members[apart:] <= LEAF))
-                enough = np.minimum(points[i], points[i + apart]).sum(1) >= least_overlap(sizes[i], sizes[i + apart], percent)
-                a.append(set_id[i[enough]])
-                b.append(set_id[i[enough] + apart])
-            for g in np.flatnonzero(np.diff(bounds) > LEAF):
-                links = np.array(spanning_links(points[bounds[g] : bounds[g + 1]], percent), np.int64).reshape(-1, 2) + bounds[g]
-                a.append(set_id[links[:, 0]])
-                b.append(set_id[links[:, 1]])
-            pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            set_id, counts, bounds = _values(table, "set_id"), _rows_of(table, "counts", np.int32), _bounds(_values(table, "part"))
+            groups = np.minimum.reduceat(np.array([len(c) for c in counts]), bounds[:-1])
+            for width in np.unique(groups):
+                # Groups of this width, in pieces that take no more memory than short sets do.
+                chosen = np.flatnonzero(groups == width)
+                ends = np.cumsum(np.diff(bounds)[chosen])
+                for some in np.split(chosen, np.flatnonzero(np.diff(ends * width // MOST_COUNTS)) + 1):
+                    rows = np.concatenate([np.arange(bounds[g], bounds[g + 1]) for g in some])
+                    own = np.concatenate([[0], np.cumsum(np.diff(bounds)[some])])
+                    links = rows[_linked_rows(folded([counts[i] for i in rows], int(width)), own, percent)]
+                    pairs = np.unique(set_id[links], axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
         give_back_memory()
 
     return run
@@ -292,7 +331,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         def run(texts: pa.Array) -> list[pa.Array]:
             shingles, at = shingle_sets(texts, words)
             parts = [part_hashes(shingles[a:b], percent).view(np.int64) for a, b in zip(at, at[1:])]
-            points = group_counts(shingles, at)
+            points = [own_counts(shingles[a:b]) for a, b in zip(at, at[1:])]
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
             return [
                 pa.array(np.diff(at)),
@@ -308,7 +347,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     sets = stored(with_text_results(rows, "text", "n_shingles long, set_id long, counts binary, parts array<long>", prepared, keep_text=False), "shingle-sets")
 
     parts = sets.select("set_id", F.explode("parts").alias("part"))
-    shared = parts.repartition("part").sortWithinPartitions("part", "set_id").mapInArrow(_shared_parts, "part long, set_id long")
+    shared = parts.repartition("part").sortWithinPartitions("part", "set_id").mapInArrow(_shared_parts, "part long, set_id long").distinct()
     points = sets.where("n_shingles > 0").select("set_id", "counts").groupBy("set_id").agg(F.first("counts").alias("counts"))
     met = shared.join(points, "set_id").select("part", "set_id", "counts").repartition("part").sortWithinPartitions("part")
     clusters = connected_components(met.mapInArrow(_possible_links(percent), "a long, b long"))

@@ -78,6 +78,15 @@ def test_short_texts_meet_copies_with_a_word_more(spark, percent):
     same([(r.doc_id, r.component_id) for r in found.collect()], want)
 
 
+def test_long_sets_that_share_half_are_not_compared():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 2**64, 1500, np.uint64)
+    sets = [np.concatenate([passage, rng.integers(0, 2**64, 1500, np.uint64)]) for _ in range(30)]
+    sets.append(np.concatenate([sets[0][:2900], rng.integers(0, 2**64, 50, np.uint64)]))
+    counts = [overlap_join.own_counts(s) for s in sets]
+    assert overlap_join.spanning_links(overlap_join.folded(counts, min(map(len, counts))), 80) == [(0, 30)]
+
+
 def test_similar_sets_share_a_part():
     rng = np.random.default_rng(2)
     for percent in (80, 85):
