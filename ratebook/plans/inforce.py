@@ -216,7 +216,8 @@ def inforce_coverage_versions(
         F.col("hist_beg_eff_ts").alias("cov_beg_ts"),
         F.col("hist_end_eff_ts").alias("cov_end_ts"),
     )
-    pairs = match_versions(pol, cov, "pol_sql_key", "pol_beg_ts", "pol_end_ts", "cov_end_ts")
+    # Hashing the few, narrow policy versions spares each task a sort of its many coverage rows.
+    pairs = match_versions(pol.hint("shuffle_hash"), cov, "pol_sql_key", "pol_beg_ts", "pol_end_ts", "cov_end_ts")
     keyed = pairs.withColumn(
         "limit_key",
         coverage_limit_key(

@@ -23,6 +23,20 @@ DEALT_OUT = [
 ]
 
 
+# The policy versions that coverage rows are matched with are hashed; no task sorts coverage rows for it.
+HASHED = [
+    "prior_bi_limit_codes",
+]
+
+
+@pytest.mark.parametrize("name", HASHED)
+def test_coverage_rows_are_matched_without_sorting_them(spark, sf001, name):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        getattr(queries, name)(spark, sf001).explain()
+    assert "ShuffledHashJoin [pol_sql_key" in plan.getvalue()
+
+
 @pytest.mark.parametrize("name", DEALT_OUT)
 def test_rows_are_dealt_out_before_aggregation(spark, sf001, name):
     plan = io.StringIO()

@@ -5,6 +5,7 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratebook.operators.temporal import match_versions
@@ -20,7 +21,8 @@ SKEW_CONF = {
 }
 
 
-def test_hot_policy_is_split_and_exact(spark):
+@pytest.mark.parametrize("hashed", [False, True])
+def test_hot_policy_is_split_and_exact(spark, hashed):
     t0 = dt.datetime(2023, 1, 1)
     far = dt.datetime(9999, 12, 31)
     policies = spark.range(0, 3000).select(
@@ -28,6 +30,8 @@ def test_hot_policy_is_split_and_exact(spark):
         F.lit(t0).cast("timestamp_ntz").alias("pol_beg_ts"),
         F.lit(far).cast("timestamp_ntz").alias("pol_end_ts"),
     )
+    if hashed:
+        policies = policies.hint("shuffle_hash")
     hot = spark.range(0, 60000).select(
         F.lit("10190000000000").alias("pol_sql_key"),
         F.format_string("%07d", "id").alias("unit"),
