@@ -152,6 +152,17 @@ def test_remaining_bytes_with_a_cut_character_become_text(spark):
     assert sorted(r[0] for r in kept.select(repeated_text.as_text(F.col("kept"))).collect()) == ["", "ab"]
 
 
+def test_repeated_passages_are_missing_from_the_returned_text(spark, tmp_path):
+    rng = random.Random(12)
+    passage, clean = "0" + prose(rng, 80) + "1", prose(rng, 90) + " é\ufffd"
+    # The blank before the passage stands in both texts, so it goes with it.
+    texts = ["One: " + passage + " two", "Three; " + passage + ".", clean, "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert [got[i].text for i in range(5)] == ["One: two", "Three;.", clean, "", ""]
+    assert all(got[i].kept_sha256 == hashlib.sha256(got[i].text.encode()).hexdigest() for i in range(5))
+
+
 def test_suffix_array_matches_sorting():
     rng = random.Random(3)
     for n in [0, 1, 2, *range(3, 60)]:
