history_interval_anomalies: find copies and overlaps in one shuffle

Symptom: The query read each history table twice and wrote 644 MB of shuffle for 50 MB of input.
Evidence: Whole rows were grouped to find exact copies, and the overlap search then dealt the same intervals out five more times for its windows and a join back.
Fix: Keys, bounds and two 64-bit hashes of the row are dealt out by entity once. One sort serves the search for copies and for overlaps, and the work grows in step with the length of a history instead of with its square.
Effect: at 1 GB of input CPU 1098 -> 324 s, shuffle 7.19 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 303 MB; at 6 GB of input CPU 4506 -> 997 s, shuffle 43.31 -> 6.95 GB, spill 4.59 -> 0.00 GB, read 3.75 -> 2.75 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 885 -> 303 MB; with hot keys, at 1 GB of input CPU 9337 -> 374 s, shuffle 7.02 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.47 GB, longest task 1081 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -7,6 +7,8 @@ so nothing is paired up within a policy and no group is gathered in one place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,96 +31,77 @@ def entity_of(table: str) -> F.Column:
     return F.concat(F.col("unit"), F.lit(":"), F.col("coverage_cd"))
 
 
-def overlapping_intervals(df: DataFrame, group: list[str], beg: str, end: str) -> DataFrame:
+def overlapping_intervals(
+    df: DataFrame, group: list[str], beg: str, end: str, row: Sequence[str] = ()
+) -> DataFrame:
     """Distinct (group, beg, end) intervals that overlap another distinct interval of the
-    same group: a.beg < b.end and b.beg < a.end.  Rows with a NULL bound take no part.
+    same group: a.beg < b.end and b.beg < a.end.  Rows with a NULL in any of these columns
+    take no part.
+
+    With ``row``, columns that tell rows of one interval apart, all rows of ``df`` are returned
+    instead with two more columns: ``repeated``, whether an equal row comes before, and
+    ``overlapped``, an interval before it (``beg``, ``end``) that this row's interval overlaps.
+    The intervals on both sides of ``overlapped`` are all that overlap.
+
+    Exact for reversed and zero-length intervals too.  Intervals are ordered by the lesser of
+    their bounds and then by end, so reversed and zero-length ones come before others that start
+    there.  Then an interval overlaps one before it iff the last end so far is after its begin.
+    One that overlaps only later intervals has the last end before the first of these, and so is
+    found together with it.
+    """
+    b, e = F.col(beg), F.col(end)
+    # Rows without a begin come last, where their end reaches no other row.
+    start = F.when(b.isNotNull(), F.least(b, e)).asc_nulls_last()
+    ordered = Window.partitionBy(*group).orderBy(start, end, beg, *row)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    Exact for reversed and zero-length intervals, using windows over one group only:
+    def as_before(*columns: str) -> F.Column:
+        return reduce(and_, [F.lag(c).over(ordered).eqNullSafe(F.col(c)) for c in columns])
 
-    * an interval that is not reversed overlaps an earlier one (in (beg, end) order) iff
-      the greatest earlier end exceeds its begin; a later one that is not reversed iff the
-      next such interval starts before its end; a reversed one iff some reversed interval
-      starting before its end ends after its begin;
-    * a reversed or zero-length interval overlaps iff some interval starting before its
-      end ends after its begin.
+    complete = reduce(and_, [F.col(c).isNotNull() for c in (*group, beg, end)])
+    last_end = F.max(e).over(before)
+    last = F.struct(F.max_by(b, e).over(before).alias(beg), last_end.alias(end))
+    # Of equal intervals only the first is compared, so that none overlaps its copies.
+    columns = {"overlapped": F.when(complete & ~as_before(beg, end) & (last_end > b), last)}
+    if row:
+        return df.withColumns(columns | {"repeated": as_before(beg, end, *row)})
+    pairs = df.withColumns(columns).filter(F.col("overlapped").isNotNull())
+    return pairs.select(*group, F.inline(F.array(F.struct(beg, end), "overlapped"))).distinct()
 
-    "Some interval starting before x ends after y" is a running maximum of ends over the
-    begins, swept together with the query points x.
-    """
-    iv = df.filter(F.col(beg).isNotNull() & F.col(end).isNotNull()).select(*group, beg, end).distinct()
-    iv = iv.withColumn("_rev", F.col(end) < F.col(beg))
-    ordered = Window.partitionBy(*group).orderBy(beg, end)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
-    iv = iv.withColumns(
-        {
-            "_earlier_end": F.max(end).over(before),
-            "_next_start": F.min(F.when(~F.col("_rev"), F.col(beg))).over(after),
-        }
-    )
-    points = iv.select(
-        *group,
-        F.col(beg).alias("_at"),
-        F.lit(1).alias("_kind"),
-        F.col(end).alias("_pend"),
-        F.col("_rev").alias("_prev"),
-        F.lit(None).cast(iv.schema[beg].dataType).alias("_qbeg"),
-        F.lit(None).cast(iv.schema[end].dataType).alias("_qend"),
-    )
-    queries = iv.select(
-        *group,
-        F.col(end).alias("_at"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast(iv.schema[end].dataType).alias("_pend"),
-        F.lit(None).cast("boolean").alias("_prev"),
-        F.col(beg).alias("_qbeg"),
-        F.col(end).alias("_qend"),
-    )
-    sweep = Window.partitionBy(*group).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = (
-        points.unionByName(queries)
-        .withColumns(
-            {
-                "_max_all": F.max(F.when(F.col("_kind") == 1, F.col("_pend"))).over(sweep),
-                "_max_rev": F.max(F.when((F.col("_kind") == 1) & F.col("_prev"), F.col("_pend"))).over(sweep),
-            }
-        )
-        .filter(F.col("_kind") == 0)
-        .select(*group, F.col("_qbeg").alias(beg), F.col("_qend").alias(end), "_max_all", "_max_rev")
-    )
-    joined = iv.join(swept, [*group, beg, end], "inner")
-    b, e = F.col(beg), F.col(end)
-    normal_overlap = (
-        F.coalesce(F.col("_earlier_end") > b, F.lit(False))
-        | F.coalesce(F.col("_next_start") < e, F.lit(False))
-        | F.coalesce(F.col("_max_rev") > b, F.lit(False))
-    )
-    degenerate_overlap = F.coalesce(F.col("_max_all") > b, F.lit(False))
-    hit = F.when(b < e, normal_overlap).otherwise(degenerate_overlap)
-    return joined.filter(hit).select(*group, beg, end).distinct()
+
+def row_digest(columns: list[str]) -> dict[str, F.Column]:
+    """Two 64-bit hashes that stand for a whole row where rows are compared."""
+    # A hash skips NULLs, so whether a value is NULL goes in before it.
+    values = [v for c in columns for v in (F.col(c).isNull(), F.col(c))]
+    return {f"_hash{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
 
 
 def _history_issues(table: str, df: DataFrame) -> DataFrame:
-    """All issues of one history table from a single grouping of its rows.
+    """All issues of one history table from a single shuffle of its rows by entity.
 
-    Grouping on every column gives each distinct row with its number of copies; the
-    NULL-end, reversed and repeated checks read those rows, and the overlap check reads
-    their distinct intervals, so the table is scanned and shuffled once.
+    Only keys, bounds and a digest of the row are shuffled: the other columns matter only for
+    telling exact copies from rows that share their bounds.
     """
-    keyed = df.withColumn("entity", entity_of(table))
     base = ["pol_sql_key", "entity", "hist_beg_eff_ts", "hist_end_eff_ts"]
-    rows = keyed.groupBy(*df.columns, "entity").agg(F.count(F.lit(1)).alias("_copies"))
+    digest = row_digest(df.columns)
+    rows = df.withColumns({"entity": entity_of(table), **digest}).select(*base, *digest)
+    marked = overlapping_intervals(rows, base[:2], *base[2:], row=[*digest])
+    own, overlapped = F.struct(*base[2:]), F.col("overlapped")
+
+    def issue(name: str, found: F.Column, interval: F.Column = own) -> F.Column:
+        return F.when(found, F.struct(interval.alias("interval"), F.lit(name).alias("issue")))
+
     issues = F.array_compact(
         F.array(
-            F.when(F.col("hist_end_eff_ts").isNull(), F.lit("null_end")),
-            F.when(F.col("hist_end_eff_ts") < F.col("hist_beg_eff_ts"), F.lit("end_before_beg")),
-            F.when(F.col("_copies") > 1, F.lit("repeated")),
+            issue("null_end", F.col("hist_end_eff_ts").isNull()),
+            issue("end_before_beg", F.col("hist_end_eff_ts") < F.col("hist_beg_eff_ts")),
+            issue("repeated", F.col("repeated")),
+            issue("overlap", overlapped.isNotNull()),
+            issue("overlap", overlapped.isNotNull(), overlapped),
         )
     )
-    simple = rows.select(*base, F.explode(issues).alias("issue"))
-    overlap = overlapping_intervals(rows, ["pol_sql_key", "entity"], "hist_beg_eff_ts", "hist_end_eff_ts")
-    out = simple.unionByName(overlap.withColumn("issue", F.lit("overlap"))).distinct()
-    return out.select(F.lit(table).alias("table_name"), *base, "issue")
+    found = marked.select(*base[:2], F.inline(issues)).select(*base[:2], "interval.*", "issue").distinct()
+    return found.select(F.lit(table).alias("table_name"), *base, "issue")
 
 
 def history_interval_anomalies(book: Book, tables: Sequence[str] = HISTORY_TABLES) -> DataFrame:
