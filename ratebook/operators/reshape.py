case_mismatch_counts: deal both raters' cells by case once

Symptom: The query wrote 147 MB of shuffle for 27 MB of input.
Evidence: The second rater's cells were shuffled to drop copies, again with the engine's cells for a join on case, coverage and factor, and a third time by case to find the state.
Fix: The engine's factors are dealt by case before they are unfolded into cells, and the second rater's cells by case once, with a factor's position for its name. One sort then puts the two side by side and drops copies. Cells go to twice the usual number of partitions, because both raters' rows meet in one task.
Effect: at 1 GB of input CPU 405 -> 436 s, shuffle 1.56 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 139 MB; at 6 GB of input CPU 1456 -> 1132 s, shuffle 9.71 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 853 -> 551 MB; with hot keys, at 1 GB of input CPU 433 -> 439 s, shuffle 1.55 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 139 MB.

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` over all of the session's shuffle partitions.
+def spread(df: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+    """``df`` dealt by ``keys`` over all of the session's shuffle partitions, or ``times`` as many.
 
     Adaptive execution merges the partitions of a join by their compressed size.  Version rows
     compress so well that a merged partition holds millions of them, and an aggregation right
     after the join would keep all their groups in one task's memory.  Partitions dealt out here
     are not merged.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(times * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def pivot_measures(
